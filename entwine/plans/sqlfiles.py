@@ -5,10 +5,17 @@ from __future__ import annotations
 from importlib.resources import files
 
 
+PACKAGES = ("entwine.plans", "entwine.streaming")
+
+
 def read_sql(name: str) -> str:
-    """The SQL text stored as ``<name>.sql`` in this package."""
-    return (files("entwine.plans") / f"{name}.sql").read_text()
+    """The SQL text stored as ``<name>.sql`` beside the job that computes it."""
+    for package in PACKAGES:
+        path = files(package) / f"{name}.sql"
+        if path.is_file():
+            return path.read_text()
+    raise FileNotFoundError(f"no reference SQL named {name!r}")
 
 
 def sql_names() -> list[str]:
-    return sorted(p.name[:-4] for p in files("entwine.plans").iterdir() if p.name.endswith(".sql"))
+    return sorted(p.name[:-4] for pkg in PACKAGES for p in files(pkg).iterdir() if p.name.endswith(".sql"))
