@@ -13,8 +13,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entwine.functions.columns import col
-from entwine.operators.impute import Imputed, cast_int_text, fill_report, impute_string, replace_missing
+from entwine.functions.columns import col, numeric_columns
+from entwine.operators.impute import (
+    Imputed,
+    cast_int_text,
+    fill_report,
+    impute_constant,
+    impute_mean,
+    impute_row_count,
+    impute_string,
+    replace_missing,
+)
 from entwine.operators.profile import (
     audit_before_after,
     missing_counts,
@@ -141,16 +150,12 @@ def blank_counts_wide_faculty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_constant_companies(spark: SparkSession, data_dir: str, value: float = 0) -> DataFrame:
     """Founding year, revenue and growth with NULL and NaN replaced by a fixed number."""
-    from entwine.operators.impute import impute_constant
-
     df = read_table(spark, data_dir, "companies").select("company_id", "rank", "founded", "revenue_musd", "growth_pct")
     return impute_constant(df, {"founded": value, "revenue_musd": value, "growth_pct": value})
 
 
 def impute_row_count_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed head counts with missing ones set to the table's row count."""
-    from entwine.operators.impute import impute_row_count
-
     df = cast_int_text(read_table(spark, data_dir, "companies").select("company_id", "rank", "workers"), ["workers"])
     return impute_row_count(df, ["workers"])
 
@@ -174,3 +179,13 @@ def imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_report(comp, "companies", {c: cast_c.schema[c].dataType for c in COMPANY_FILLS}).unionByName(
         fill_report(fac, "faculty", {c: cast_f.schema[c].dataType for c in FACULTY_FILLS})
     )
+
+
+CAREER_KEEP = ("profile_id", "likely_to_change")
+
+
+def impute_mean_career(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric survey answers as doubles, NULL and NaN replaced by the column mean of present values."""
+    career = read_table(spark, data_dir, "career_profiles")
+    cols = numeric_columns(career, exclude=CAREER_KEEP)
+    return impute_mean(career.select("profile_id", *cols), cols)
