@@ -14,11 +14,13 @@ mean score; NULL when fewer than two clusters are non-empty.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entwine.functions.columns import col
 from entwine.operators.joins import broadcast_if_small
+from entwine.operators.lloyd import least_distance_sql, nearest_sql, num, quoted
 
 
 def _score(label: Column, labels: list, sizes: list[int], means: list[Column]) -> Column:
@@ -85,3 +87,56 @@ def silhouette_sparse(entries: DataFrame, assigned: DataFrame) -> float | None:
         for i, r in enumerate(stats)
     ]
     return full.agg(F.avg(_score(F.col("cluster"), labels, sizes, means))).first()[0]
+
+
+def silhouette_dense_many(
+    points: DataFrame, features: list[str], centers: list[list[list[float]]]
+) -> list[tuple[float | None, float]]:
+    """Silhouette and within-cluster squared error of several clusterings of the same points.
+
+    Clustering ``r`` assigns each point to its nearest centre in
+    ``centers[r]`` (ties to the smaller number). One grouped pass gathers
+    the per-cluster sums of every clustering, a second scores every point
+    under every clustering.
+    """
+    sq = " + ".join(f"{quoted(f)} * {quoted(f)}" for f in features)
+    labelled = points.selectExpr(
+        *[quoted(f) for f in features],
+        f"{sq} AS _sq",
+        *[f"{nearest_sql(features, c)} AS _c{r}" for r, c in enumerate(centers)],
+        *[f"{least_distance_sql(features, c)} AS _d{r}" for r, c in enumerate(centers)],
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    fields = ", ".join(f"{quoted(f)} AS x{i}" for i, f in enumerate(features))
+    rows = labelled.selectExpr(
+        "inline(array("
+        + ", ".join(f"struct({r} AS run, _c{r} AS cluster, _d{r} AS d, _sq AS sq, {fields})" for r in range(len(centers)))
+        + "))"
+    )
+    stats = {
+        (r["run"], r["cluster"]): r
+        for r in rows.groupBy("run", "cluster")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("sq").alias("q"),
+            F.sum("d").alias("w"),
+            *[F.sum(f"x{i}").alias(f"s{i}") for i in range(len(features))],
+        )
+        .collect()
+    }
+    scores, plan = [], []
+    for r, c in enumerate(centers):
+        live = [j for j in range(len(c)) if (r, j) in stats]
+        if len(live) < 2:
+            plan.append(None)
+            continue
+        means = []
+        for j in live:
+            st = stats[(r, j)]
+            dot = " + ".join(f"{quoted(f)} * {num(st[f's{i}'])}" for i, f in enumerate(features))
+            means.append(F.expr(f"_sq - 2.0D * ({dot}) / {num(st['n'])} + {num(st['q'] / st['n'])}"))
+        plan.append(len(scores))
+        scores.append(F.avg(_score(F.col(f"_c{r}"), live, [stats[(r, j)]["n"] for j in live], means)))
+    values = labelled.agg(*[x.alias(f"_x{i}") for i, x in enumerate(scores)]).first() if scores else None
+    labelled.unpersist()
+    wssse = [float(sum(stats[(r, j)]["w"] for j in range(len(c)) if (r, j) in stats)) for r, c in enumerate(centers)]
+    return [(None if p is None else values[f"_x{p}"], wssse[r]) for r, p in enumerate(plan)]

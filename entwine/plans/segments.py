@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entwine.operators import kmeans
-from entwine.operators.lloyd import DenseResult, first_points, lloyd_dense
+from entwine.operators.lloyd import DenseResult, first_points, lloyd_dense, lloyd_dense_many
 from entwine.operators.scaling import Scaler, assemble, fit_standard, fit_unit_variance
-from entwine.operators.silhouette import silhouette_dense
+from entwine.operators.silhouette import silhouette_dense, silhouette_dense_many
 from entwine.sources.tables import read_table
 
 FEATURES = ["enrollee_id", "city_development_index"]
@@ -88,9 +88,15 @@ def silhouette_lloyd_enrollees(spark: SparkSession, data_dir: str, k: int = 3) -
 
 
 def segment_sweep_lloyd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reproducible k-means for k = 2..7 over one persisted copy of the scaled points."""
+    """Reproducible k-means for k = 2..7, all runs advanced together over one persisted copy of the points."""
     points = scaled_points(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = [_score(lloyd_run(points, k), k) for k in SWEEP_KS]
+    starts = first_points(points, "enrollee_id", POINTS, max(SWEEP_KS))
+    results = lloyd_dense_many(points, POINTS, [starts[:k] for k in SWEEP_KS])
+    scored = silhouette_dense_many(points, POINTS, [r.centers for r in results])
+    rows = [
+        (k, sil, wssse, sum(1 for s in r.sizes if s > 0))
+        for k, r, (sil, wssse) in zip(SWEEP_KS, results, scored)
+    ]
     points.unpersist()
     return spark.createDataFrame(rows, "k int, silhouette double, wssse double, n_clusters int")
 
