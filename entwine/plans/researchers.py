@@ -94,9 +94,8 @@ def place(c: Column) -> Column:
 
 
 def _places(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    researchers = current_profiles(read_table(spark, data_dir, "faculty")).select(
-        "researcher_id", place(F.col("location")).alias("place")
-    )
+    feed = read_table(spark, data_dir, "faculty").select("researcher_id", "updated_at", "record_id", "location")
+    researchers = current_profiles(feed).select("researcher_id", place(F.col("location")).alias("place"))
     companies = (
         read_table(spark, data_dir, "companies")
         .select("company_id", "metro")
