@@ -15,6 +15,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entwine.storage import ensure_checkpoints
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -24,6 +26,7 @@ def with_row_index(df: DataFrame, order: list[Column], name: str = "index", star
     ``order`` should make rows distinct unless tied rows are interchangeable.
     Uses ``DataFrame.checkpoint``, so the session needs a checkpoint folder.
     """
+    ensure_checkpoints(df.sparkSession)
     fixed = df.orderBy(*order).checkpoint(eager=True)
     tagged = fixed.withColumn("_mid", F.monotonically_increasing_id())
     part = F.shiftright(F.col("_mid"), 33)

@@ -8,24 +8,37 @@ every executor sees the same files and a lost executor loses nothing.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error if the cluster names none."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint folder.
+
+    On a cluster it must be named (``spark.checkpoint.dir`` or
+    ``setCheckpointDir``); only a single-machine ``local`` session without
+    one gets a fresh folder of its own.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir or call "
-            "spark.sparkContext.setCheckpointDir(...) before running jobs that write"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no shared folder: set spark.checkpoint.dir or call "
+                "spark.sparkContext.setCheckpointDir(...) before running jobs that write"
+            )
+        path = tempfile.mkdtemp(prefix="entwine-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def ensure_checkpoints(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has its shared folder (see ``shared_dir``)."""
+    shared_dir(spark)
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over one set of inputs.
 
