@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from itertools import accumulate
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entwine.storage import ensure_checkpoints
+from entwine.storage import materialise
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -26,8 +27,9 @@ def with_row_index(df: DataFrame, order: list[Column], name: str = "index", star
     ``order`` should make rows distinct unless tied rows are interchangeable.
     Uses ``DataFrame.checkpoint``, so the session needs a checkpoint folder.
     """
-    ensure_checkpoints(df.sparkSession)
-    fixed = df.orderBy(*order).checkpoint(eager=True)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    fixed = materialise(source.orderBy(*order))
+    source.unpersist()
     tagged = fixed.withColumn("_mid", F.monotonically_increasing_id())
     part = F.shiftright(F.col("_mid"), 33)
     sizes = sorted(

@@ -10,7 +10,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
@@ -39,6 +40,19 @@ def ensure_checkpoints(spark: SparkSession) -> None:
     shared_dir(spark)
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder, cutting its lineage, while computing it only once.
+
+    An eager checkpoint runs one job to count and another to write; keeping
+    the rows persisted in between stops the second job from recomputing them.
+    """
+    ensure_checkpoints(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    fixed = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return fixed
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over one set of inputs.
 
