@@ -17,6 +17,7 @@ from entwine.operators.joins import concat_by_position, pairs_by_key
 from entwine.operators.ordering import with_row_index
 from entwine.operators.profile import missing_counts, missing_rule_matrix, row_counts
 
+# made-up company rows for the test: one of each kind of missing metro
 METRO_ROWS = [
     (1, 10, "Austin"),
     (2, None, None),

@@ -28,6 +28,7 @@ def test_matches_reference_sql(spark, name, folder, request):
 
 
 def test_fixture_weights(spark):
+    # made-up descriptions for the test
     fit = spark.createDataFrame(
         [(1, "Solar panels and SOLAR batteries!"), (2, "Solar storage for the grid"), (3, "Gene therapy (R&D), 2019")],
         "doc_id long, text string",
