@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entwine.operators import kmeans
-from entwine.operators.lloyd import DenseResult, first_points, lloyd_dense, lloyd_dense_many
+from entwine.operators.lloyd import DenseResult, first_points, lloyd_dense, lloyd_dense_many, nearest_sql
 from entwine.operators.scaling import Scaler, assemble, fit_standard, fit_unit_variance
 from entwine.operators.silhouette import silhouette_dense, silhouette_dense_many
 from entwine.sources.tables import read_table
@@ -102,12 +102,27 @@ def segment_sweep_lloyd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_sweep(spark: SparkSession, data_dir: str, seed: int = kmeans.SEED) -> DataFrame:
-    """Seeded MLlib k-means for k = 2..7, each scored by silhouette and within-cluster squared error."""
-    points = assemble(scaled_points(spark, data_dir), POINTS)
-    rows = []
-    for fit in kmeans.sweep(points, "features", SWEEP_KS, seed):
-        sizes = fit.labelled.groupBy("cluster").count().collect()
-        n_clusters = len(sizes)
-        sil = silhouette_dense(fit.labelled, POINTS) if n_clusters >= 2 else None
-        rows.append((fit.k, sil, fit.wssse, n_clusters))
+    """Seeded MLlib k-means for k = 2..7, each scored by silhouette and within-cluster squared error.
+
+    The six fits share one persisted copy of the points; the six scorings
+    share two passes (labels follow the fitted centres, nearest first).
+    """
+    points = scaled_points(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    fits = kmeans.sweep(assemble(points, POINTS), "features", SWEEP_KS, seed)
+    centers = [[list(map(float, c)) for c in fit.model.clusterCenters()] for fit in fits]
+    scored = silhouette_dense_many(points, POINTS, centers)
+    sizes = _cluster_sizes(points, centers)
+    rows = [
+        (fit.k, sil, fit.wssse, sum(1 for n in sz if n > 0))
+        for fit, (sil, _), sz in zip(fits, scored, sizes)
+    ]
+    points.unpersist()
     return spark.createDataFrame(rows, "k int, silhouette double, wssse double, n_clusters int")
+
+
+def _cluster_sizes(points: DataFrame, centers: list[list[list[float]]]) -> list[list[int]]:
+    labels = points.selectExpr(*[f"{nearest_sql(POINTS, c)} AS _c{r}" for r, c in enumerate(centers)])
+    row = labels.agg(
+        *[F.count_if(F.col(f"_c{r}") == j).alias(f"_n{r}_{j}") for r, c in enumerate(centers) for j in range(len(c))]
+    ).first()
+    return [[row[f"_n{r}_{j}"] for j in range(len(c))] for r, c in enumerate(centers)]
