@@ -8,6 +8,8 @@ and reused by every job that needs it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +31,16 @@ def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_vocabulary(spark: SparkSession, data_dir: str) -> tfidf.Vocabulary:
-    """Fit the company-description vocabulary and keep it as a table in the job folder."""
+    """Fit the company-description vocabulary and keep it as a table in the job folder.
+
+    Each fit gets its own folder, so results that still read an earlier fit
+    are never disturbed by a later one.
+    """
     docs = company_docs(spark, data_dir)
     counts = tfidf.term_counts(docs, stop_words(spark, data_dir))
     vocab = tfidf.fit_vocabulary(docs, counts)
-    return tfidf.save_vocabulary(vocab, f"{job_dir(spark, 'company_vocabulary', data_dir)}/vocabulary")
+    folder = f"{job_dir(spark, 'company_vocabulary', data_dir)}/vocabulary-{uuid.uuid4().hex[:12]}"
+    return tfidf.save_vocabulary(vocab, folder)
 
 
 def _sided(df: DataFrame, side: str) -> DataFrame:
