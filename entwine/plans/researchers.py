@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from entwine.functions.missing import is_decimal_text, missing, trim_spaces
 from entwine.operators.current import latest_per_key
 from entwine.operators.joins import broadcast_if_small, pairs_by_key
+from entwine.operators.profile import audit_before_after, with_raw_copies
 from entwine.plans.cleaning import clean_faculty_frame
 from entwine.sources.tables import read_table
 from entwine.sources.versioned import VersionedTable
@@ -52,6 +53,17 @@ def clean_current_faculty(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def missing_audit_current_faculty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing cells per current-profile column: raw current rows under the space rule, cleaned under the blank rule.
+
+    The audit of the cleaning applied to one row per researcher, so repeated
+    deliveries and superseded versions do not weigh on the counts.
+    """
+    current = current_profiles(read_table(spark, data_dir, "faculty"))
+    paired = with_raw_copies(current)
+    return audit_before_after(current, clean_faculty_frame(paired).df, before_rule="space", after_rule="blank")
+
+
 def entity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Researcher rows reduced to id, name, a ' | '-joined profile text and a type tag."""
     faculty = read_table(spark, data_dir, "faculty").dropDuplicates(["record_id"])

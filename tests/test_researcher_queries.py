@@ -13,6 +13,7 @@ from tests.oracle import assert_same, duck
 JOBS = {
     "upsert_faculty_current": researchers.upsert_faculty_current,
     "clean_current_faculty": researchers.clean_current_faculty,
+    "missing_audit_current_faculty": researchers.missing_audit_current_faculty,
     "entity_profile": researchers.entity_profile,
     "unparseable_year_rows": researchers.unparseable_year_rows,
     "join_by_place": researchers.join_by_place,
