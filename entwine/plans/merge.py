@@ -104,13 +104,13 @@ def cluster_points_career(spark: SparkSession, data_dir: str, k: int = K, seed:
     return labelled.select("position", F.col("z0").alias("x"), F.col("z1").alias("y"), "cluster")
 
 
-SURVEY_EXCLUDE = ("profile_id", "likely_to_change")
+NOT_FEATURES = ("profile_id", "likely_to_change")
 
 
 def silhouette_given_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the change label separates complete career profiles: mean silhouette on standardised answers."""
     career = read_table(spark, data_dir, "career_profiles")
-    features = numeric_columns(career, exclude=SURVEY_EXCLUDE)
+    features = numeric_columns(career, exclude=NOT_FEATURES)
     rows = career.filter(complete(career, features)).select("likely_to_change", *features)
     names = [f"z{i}" for i in range(len(features))]
     scaled = fit_standard(rows, features).transform(rows, names, keep=["likely_to_change"]).persist(
