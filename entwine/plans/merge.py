@@ -56,7 +56,7 @@ class Prepared:
 
 def prepare(spark: SparkSession, data_dir: str, job: str) -> Prepared:
     """Merge, save the merge as CSV, keep complete numeric rows and standardise them."""
-    merged = side_by_side(spark, data_dir)
+    merged = side_by_side(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     write_csv(merged, f"{job_dir(spark, job, data_dir)}/merged_csv", mode="overwrite")
     features = numeric_columns(merged, exclude=("position",))
     rows = merged.filter(complete(merged, features)).select("position", *[col(c) for c in features])
