@@ -140,3 +140,53 @@ def silhouette_dense_many(
     labelled.unpersist()
     wssse = [float(sum(stats[(r, j)]["w"] for j in range(len(c)) if (r, j) in stats)) for r, c in enumerate(centers)]
     return [(None if p is None else values[f"_x{p}"], wssse[r]) for r, p in enumerate(plan)]
+
+
+def silhouette_sparse_many(entries: DataFrame, labels: DataFrame, ks: list[int]) -> list[float | None]:
+    """Mean silhouettes of several labellings of the same sparse points, in shared passes.
+
+    ``labels`` is ``(doc_id, _c0, _c1, ...)`` with labelling ``r`` using
+    clusters ``0 .. ks[r] - 1``. One grouped pass gathers every cluster's size
+    and squared-norm sum, one the per-term sums of every cluster, and one
+    scores every point under every labelling.
+    """
+    runs = range(len(ks))
+    norms = entries.groupBy("doc_id").agg(F.sum(F.col("w") * F.col("w")).alias("sq"))
+    base = labels.select("doc_id", *[f"_c{r}" for r in runs]).join(norms, "doc_id", "left").select(
+        "doc_id", *[f"_c{r}" for r in runs], F.coalesce(F.col("sq"), F.lit(0.0)).alias("sq")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    offsets = [sum(ks[:r]) for r in runs]
+    cid = ", ".join(f"struct({r} AS run, _c{r} + {offsets[r]} AS cid)" for r in runs)
+    long = base.selectExpr("doc_id", "sq", f"inline(array({cid}))")
+    stats = {
+        r["cid"]: (r["n"], r["q"])
+        for r in long.groupBy("cid").agg(F.count(F.lit(1)).alias("n"), F.sum("sq").alias("q")).collect()
+    }
+    sums = (
+        entries.join(long.select("doc_id", "cid"), "doc_id")
+        .groupBy("cid", "term_index")
+        .agg(F.sum("w").alias("s"))
+    )
+    dots = (
+        entries.join(broadcast_if_small(sums), "term_index")
+        .groupBy("doc_id")
+        .agg(*[F.expr(f"sum(CASE WHEN cid = {c} THEN w * s END)").alias(f"_p{c}") for c in sorted(stats)])
+    )
+    full = base.join(dots, "doc_id", "left")
+    scores, plan = [], []
+    for r in runs:
+        live = [j for j in range(ks[r]) if offsets[r] + j in stats]
+        if len(live) < 2:
+            plan.append(None)
+            continue
+        means = []
+        for j in live:
+            n, q = stats[offsets[r] + j]
+            means.append(
+                F.expr(f"sq - 2.0D * coalesce(_p{offsets[r] + j}, 0.0D) / {num(float(n))} + {num(q / n)}")
+            )
+        plan.append(len(scores))
+        scores.append(F.avg(_score(F.col(f"_c{r}"), live, [stats[offsets[r] + j][0] for j in live], means)))
+    values = full.agg(*[x.alias(f"_x{i}") for i, x in enumerate(scores)]).first() if scores else None
+    base.unpersist()
+    return [None if p is None else values[f"_x{p}"] for p in plan]
