@@ -27,12 +27,12 @@ def no_spans() -> Column:
     return F.array().cast(_span_type())
 
 
-def find_spans(text: Column, pattern: str) -> Column:
+def find_spans(text: Column, pattern: str, n_before: int = 2) -> Column:
     """All leftmost, non-overlapping matches of a pattern that never matches an empty string.
 
     An array of structs: ``start`` and ``end`` (code points, end exclusive),
-    ``value``, ``before`` (up to two words to its left, lower case, the nearer
-    one last) and ``after`` (the word to its right). Splitting at the matches
+    ``value``, ``before`` (up to ``n_before`` words to its left, lower case, the
+    nearest one last) and ``after`` (the word to its right). Splitting at the matches
     gives the texts between them, whose lengths add up to the places.
     """
     between = F.split(text, pattern, -1)
@@ -47,7 +47,7 @@ def find_spans(text: Column, pattern: str) -> Column:
             start.alias("start"),
             (start + length(x["match"])).alias("end"),
             x["match"].alias("value"),
-            let(near, lambda w: F.slice(w, F.greatest(F.lit(1), F.size(w) - 1), 2)).alias("before"),
+            let(near, lambda w: F.slice(w, F.greatest(F.lit(1), F.size(w) - (n_before - 1)), n_before)).alias("before"),
             F.coalesce(F.get(words(F.left(x["next"], F.lit(NEAR))), F.lit(0)), F.lit("")).alias("after"),
         )
         return F.struct((start + length(x["match"])).alias("at"), F.array_append(found["spans"], span).alias("spans"))
