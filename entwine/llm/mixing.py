@@ -151,6 +151,25 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     )
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The mix itself: rows of ``docs``, repeated as often as the mix takes them, shard by shard and shuffled in each.
+
+    A document at the edge of a target keeps the words up to it. Repeated ids
+    share what the mix takes of one of them.
+    """
+    plan = mix_sources(docs).select(F.col("doc_id").alias("_id"), "size", F.explode("copies").alias("_copy"))
+    plan = plan.select("_id", "size", "_copy.*").dropDuplicates(["_id", "shard", "place"])
+    parts = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    text = F.when(F.col("words") < F.col("size"), F.array_join(F.slice(parts, 1, F.col("words").cast("int")), ""))
+    return (
+        docs.join(plan, docs["doc_id"].eqNullSafe(plan["_id"]))
+        .withColumn("text", text.otherwise(F.col("text")))
+        .repartitionByRange("shard", "place")
+        .sortWithinPartitions("shard", "place")
+        .select(docs.columns)
+    )
+
+
 def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of all documents: what it takes of each, against the target of its source."""
     docs = spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
