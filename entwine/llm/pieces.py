@@ -18,12 +18,19 @@ from pyspark.sql import DataFrame
 
 #: The characters of Unicode's White_Space property, as a regular expression class body.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-#: Pieces a worker remembers; beyond that it starts afresh, which changes its speed only.
-REMEMBERED = 800_000
+#: Pieces a worker remembers; beyond that it forgets all but those in use, which changes its speed only.
+REMEMBERED = 500_000
 #: Bytes of text, or ids, that a task works on at a time.
 RUN = 4_000_000
 
 
+def byte_letters() -> dict[int, str]:
+    """The printable letter that byte-level vocabularies use for each of the 256 bytes."""
+    plain = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+    others = iter(range(256, 512))
+    return {b: chr(b) if b in plain else chr(next(others)) for b in range(256)}
+
+
 class PieceIds:
     """``encode_all`` gives the id bytes of each of a list of distinct pieces."""
 
@@ -34,11 +41,10 @@ class PieceIds:
 
     def of_texts(self, texts: list[list[str]]) -> list[bytes]:
         """Id bytes of texts that are given as lists of pieces."""
-        new = set(chain.from_iterable(texts)).difference(self.known)
-        if len(self.known) + len(new) > self.remembered:
-            self.known.clear()
-            new = set(chain.from_iterable(texts))
-        pieces = list(new)
+        used = set(chain.from_iterable(texts))
+        pieces = list(used.difference(self.known))
+        if len(self.known) + len(pieces) > self.remembered:
+            self.known = {p: self.known[p] for p in used.intersection(self.known)}
         self.known.update(zip(pieces, self.encode_all(pieces)))
         return [b"".join(map(self.known.__getitem__, t)) for t in texts]
 

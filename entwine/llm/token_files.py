@@ -14,11 +14,12 @@ from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from entwine.llm.pieces import WHITE, PieceIds, id_lists, small_runs
+from entwine.llm.pieces import WHITE, PieceIds, byte_letters, id_lists, small_runs
 from entwine.llm.scratch import new_folder, tokenizer_file
 
 #: A word with the white space character before it, or the rest of a longer run of white space. A byte-level
@@ -31,15 +32,35 @@ STRIPE_BYTES = 64 * 1024 * 1024
 @lru_cache(maxsize=2)
 def _encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to id bytes with the given byte-level BPE tokenizer; kept by the worker between tasks."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    tokenizer, words = Tokenizer.from_str(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+    for t in (tokenizer, words):
+        t.no_truncation()
+        t.no_padding()
+    words.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    letters = byte_letters()
+    # Tokens that start with a space: in words with one space in front, each starts a word.
+    opening = np.zeros(tokenizer.get_vocab_size() + 1, bool)
+    opening[[i for t, i in tokenizer.get_vocab().items() if t.startswith(letters[32])]] = True
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
+    def encode_words(pieces: list[str]) -> list[bytes]:
+        # Written in byte letters, which are never white space, many words can go through the library as one text.
+        text = " ".join(pieces).encode().decode("latin-1").translate(letters).replace(letters[32] * 2, " " + letters[32])
+        ids = np.array(words.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<i4")
+        edges = [*(4 * np.flatnonzero(opening[ids])).tolist(), 4 * len(ids)]
+        blob = ids.tobytes()
+        return [blob[a:b] for a, b in zip(edges, edges[1:])]
+
     def encode(pieces: list[str]) -> list[bytes]:
-        return [array("i", e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        # A space and letters are one word to the tokenizer; it splits all other pieces by its own rules.
+        plain = [p for p in pieces if p[0] == " " and p[1:].isalpha()] if all(pieces) else []
+        known = dict(zip(plain, encode_words(plain))) if plain else {}
+        others = [p for p in pieces if p not in known]
+        encoded = tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        known.update((p, array("i", e.ids).tobytes()) for p, e in zip(others, encoded))
+        return [known[p] for p in pieces]
 
     ids = PieceIds(encode)
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entwine.llm.pieces import WHITE, PieceIds, id_lists, with_column
+from entwine.llm.pieces import WHITE, PieceIds, byte_letters, id_lists, with_column
 from entwine.llm.scratch import tokenizer_file
 
 #: Added to the code of a word's last letter, which other tokens than those of word ends then cannot match.
@@ -32,13 +32,6 @@ def _ended(word: str) -> str:
     return word[:-1] + chr(ord(word[-1]) + LAST)
 
 
-def _byte_letters() -> list[str]:
-    """The printable letter that byte-level vocabularies use for each of the 256 bytes."""
-    plain = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
-    others = iter(range(256, 512))
-    return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
-
-
 class WordBpe:
     """The vocabulary and merge rules of a word-level BPE file, ready for whole batches of words."""
 
@@ -55,7 +48,7 @@ class WordBpe:
         self.ranks = {pair: rank for rank, pair in enumerate(merges)}
         self.vocab = vocab
         self.suffix = suffix
-        self.letters = {b: letter for b, letter in enumerate(_byte_letters())}
+        self.letters = byte_letters()
 
         # How each token comes about: by the merge of `left` and `right` at `rank`; single letters by none.
         n = max(self.names) + 1
