@@ -9,9 +9,10 @@ one block at least, and each such region of points is a leaf. Among points
 that share a leaf, the overlap of two sets is at most the sum of the smaller
 counts; pairs that pass this bound are compared exactly.
 
-Large leaves are not paired off. Their points are first compared with two of
-them; what that joins is one component, and only points of different
-components are compared after that.
+Large leaves are not paired off. Their sets are first compared with two of
+them. What that joins is one component, and only points of different components
+are held against each other after that: first for just enough pairs to join all
+of them, and once these are compared, for all that is left.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entwine.llm.components import connected
@@ -34,7 +35,10 @@ from entwine.operators.joins import broadcast_if_small
 SIMILAR = 90
 WIDTH = 3
 #: Groups in the points that bound overlaps.
-GROUPS = 64
+GROUPS = 256
+#: Points of a leaf that one task holds against as many others, and points of small leaves that it handles together.
+PIECE = 2048
+TOGETHER = 20_000
 #: Ratio between the largest and the smallest set of a branch.
 BRANCH = 1.25
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -180,6 +184,11 @@ def index_sets(docs: DataFrame, similar: int = SIMILAR, width: int = WIDTH) -> D
     return rows.mapInArrow(run, "doc_id bigint, n_shingles bigint, set_id bigint, leaves array<bigint>")
 
 
+def _passes(shared, sizes, similar: int):
+    """Whether two sets with so many shared elements and these sizes, summed, are similar."""
+    return (100 + similar) * shared >= similar * sizes
+
+
 def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """``set_id``, its ``elements`` and its ``point``, for one document of each wanted set."""
 
@@ -187,29 +196,85 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             for part in small_runs(batch, "text"):
                 sets = shingle_sets(part.column("text"), width)
-                points = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.uint64) for s in sets]
+                points = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets]
+                points = pa.array([p.astype("<i4").tobytes() for p in points], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("set_id"), _longs(sets), _longs(points)], ["set_id", "elements", "point"]
+                    [part.column("set_id"), _longs(sets), points], ["set_id", "elements", "point"]
                 )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(broadcast_if_small(wanted), "doc_id")
-    full = texts.select("set_id", "text").mapInArrow(run, "set_id bigint, elements array<bigint>, point array<bigint>")
+    full = texts.select("set_id", "text").mapInArrow(run, "set_id bigint, elements array<bigint>, point binary")
     return written(full.dropDuplicates(["set_id"]), "sets")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
-    """The pairs (``a``, ``b``) that are similar: first by the bound from their points, then exactly."""
-    side = lambda name: sets.select(
-        F.col("set_id").alias(name), F.col("elements").alias(f"{name}_set"), F.col("point").alias(f"{name}_point")
-    )
-    points = pairs.join(side("a").drop("a_set"), "a").join(side("b").drop("b_set"), "b")
-    total = lambda p: F.aggregate(p, F.lit(0).cast("bigint"), lambda x, y: x + y)
-    passes = lambda shared, sizes: (100 + similar) * shared >= similar * sizes
-    bound = total(F.zip_with("a_point", "b_point", lambda x, y: F.least(x, y)))
-    left = points.filter(passes(bound, total(F.col("a_point")) + total(F.col("b_point")))).select("a", "b")
-    both = left.join(side("a").drop("a_point"), "a").join(side("b").drop("b_point"), "b")
+    """The pairs (``a``, ``b``) whose sets are similar."""
+    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("elements").alias(f"{name}_set"))
+    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    both = ordered.join(side("a"), "a").join(side("b"), "b")
     shared = F.size(F.array_intersect("a_set", "b_set"))
-    return written(both.filter(passes(shared, F.size("a_set") + F.size("b_set"))).select("a", "b"), "links")
+    return written(both.filter(_passes(shared, F.size("a_set") + F.size("b_set"), similar)).select("a", "b"), "links")
+
+
+def _with_components(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members (``leaf``, ``set_id``) of leaves that hold more than one component, with their ``component``."""
+    components = connected(links, "a", "b").withColumnRenamed("node", "set_id")
+    named = members.select("leaf", "set_id").join(components, "set_id", "left")
+    named = named.withColumn("component", F.coalesce("component", "set_id"))
+    open_ = named.groupBy("leaf").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
+    return written(named.join(open_.select("leaf"), "leaf"), "open")
+
+
+def _pairs_within_bound(members: DataFrame, sets: DataFrame, similar: int, joining: bool) -> DataFrame:
+    """Pairs of one leaf and different components whose points allow them to be similar.
+
+    With ``joining``, a task leaves out pairs whose components would be one if
+    all pairs before were similar. A leaf of many points is cut into pieces, and
+    a task gets two of them.
+    """
+    sizes = members.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / PIECE).alias("pieces"))
+    bundles = members.count() // TOGETHER + 1
+    own = F.pmod(F.xxhash64("set_id"), F.col("pieces"))
+    dealt = (
+        members.join(sizes, "leaf")
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("pieces") - 1)))
+        .select(
+            F.when(F.col("pieces") == 1, F.pmod("leaf", F.lit(bundles))).otherwise(F.col("leaf")).alias("bundle"),
+            F.least("own", "other").alias("i"),
+            F.greatest("own", "other").alias("j"),
+            "own",
+            "leaf",
+            "set_id",
+            "component",
+        )
+        .join(sets.select("set_id", "point"), "set_id")
+    )
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("leaf")
+        leaf, ids, own = (table.column(c).to_numpy() for c in ("leaf", "set_id", "own"))
+        component = table.column("component").to_numpy().copy()
+        points = np.frombuffer(b"".join(table.column("point").to_pylist()), "<i4").reshape(-1, GROUPS)
+        sizes = points.sum(axis=1)
+        apart = table.column("i")[0].as_py() != table.column("j")[0].as_py()
+        edges = [*np.flatnonzero(np.r_[True, leaf[1:] != leaf[:-1]]).tolist(), len(leaf)]
+        found = {}
+        for start, stop in zip(edges, edges[1:]):
+            for x in range(start, stop - 1):
+                y = np.arange(x + 1, stop)
+                y = y[(component[y] != component[x]) & ((own[y] != own[x]) | (not apart))]
+                y = y[_passes(np.minimum(sizes[y], sizes[x]), sizes[y] + sizes[x], similar)]
+                shared = np.minimum(points[y], points[x]).sum(axis=1)
+                y = y[_passes(shared, sizes[y] + sizes[x], similar)]
+                while joining and len(y):
+                    found[int(ids[x]), int(ids[y[0]])] = None
+                    component[component == component[y[0]]] = component[x]
+                    y = y[component[y] != component[x]]
+                found.update(((int(ids[x]), other), None) for other in ids[y].tolist())
+        return pa.table([pa.array([pair[i] for pair in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return dealt.groupBy("bundle", "i", "j").applyInArrow(compare, "a bigint, b bigint")
 
 
 def join_similar(docs: DataFrame, similar: int = SIMILAR, width: int = WIDTH) -> DataFrame:
@@ -232,22 +297,14 @@ def join_similar(docs: DataFrame, similar: int = SIMILAR, width: int = WIDTH) ->
     first = index.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     sets = _full_sets(docs, first.join(members.select("set_id").distinct(), "set_id"), width)
 
-    ends = F.explode(F.array("low", "high"))
-    star = members.select(F.col("set_id").alias("a"), ends.alias("b")).filter("a != b")
-    links = _similar(star.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, similar)
-    joined = connected(links, "a", "b")
-
-    grouped = members.select("leaf", "set_id").join(
-        joined.withColumnRenamed("node", "set_id"), "set_id", "left"
-    ).withColumn("component", F.coalesce("component", "set_id"))
-    open_ = grouped.groupBy("leaf").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
-    rest = written(grouped.join(open_.select("leaf"), "leaf"), "rest")
-    other = rest.select("leaf", F.col("set_id").alias("b"), F.col("component").alias("other"))
-    across = rest.withColumnRenamed("set_id", "a").join(other, "leaf").filter("a < b and component != other")
-    more = _similar(across.select("a", "b").distinct(), sets, similar)
-    final = connected(links.union(more), "a", "b")
-
-    named = index.join(final.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+    star = members.select(F.col("set_id").alias("a"), F.explode(F.array("low", "high")).alias("b")).filter("a != b")
+    links = _similar(star, sets, similar)
+    open_ = members
+    for joining in (True, False):
+        open_ = _with_components(open_, links)
+        links = links.union(_similar(_pairs_within_bound(open_, sets, similar, joining), sets, similar))
+
+    named = index.join(connected(links, "a", "b").withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id")
     )
     least = named.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
