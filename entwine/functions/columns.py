@@ -35,28 +35,3 @@ def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
         for f in df.schema.fields
         if (is_int_like(f.dataType) or is_float(f.dataType)) and f.name not in exclude
     ]
-
-
-def dtype_of(df: DataFrame, name: str) -> T.DataType:
-    return df.schema[name].dataType
-
-
-def sql_type_name(dtype: T.DataType) -> str:
-    """Short SQL name of a type, as reported by the profiling jobs."""
-    names = {
-        T.IntegerType: "int",
-        T.LongType: "bigint",
-        T.DoubleType: "double",
-        T.FloatType: "float",
-        T.StringType: "string",
-        T.BooleanType: "boolean",
-        T.ShortType: "smallint",
-        T.ByteType: "tinyint",
-        T.DateType: "date",
-        T.TimestampType: "timestamp",
-        T.TimestampNTZType: "timestamp_ntz",
-    }
-    for cls, name in names.items():
-        if isinstance(dtype, cls):
-            return name
-    return dtype.simpleString()

@@ -29,7 +29,7 @@ from entwine.functions.columns import col, is_float, is_text
 RULES = ("null", "space", "blank", "numeric", "string")
 
 # A finite decimal number: optional sign, digits, optional point and fraction.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def trim_spaces(c: Column) -> Column:

@@ -20,8 +20,3 @@ def clean_text(c: Column, pattern: str = NON_LETTERS) -> Column:
 def tokenize(c: Column) -> Column:
     """Array of the tokens of cleaned text, in order, repeats kept."""
     return F.regexp_extract_all(c, F.lit(TOKEN), 0)
-
-
-def concat_fields(sep: str, *cols: str | Column) -> Column:
-    """Join fields with ``sep``, skipping NULLs but keeping empty strings."""
-    return F.concat_ws(sep, *cols)

@@ -43,7 +43,7 @@ def _typed_lit(value, dtype: T.DataType) -> Column:
     if value is None:
         return F.lit(None).cast(dtype)
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        return F.lit(float(value)).cast("double").cast(dtype)
+        return F.lit(int(value)).cast(dtype)
     return F.lit(value).cast(dtype)
 
 
@@ -114,12 +114,6 @@ def impute_elapsed_years(
     return _fill(df, target, rule, value)
 
 
-def fill_empty_string(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Replace NULL text with '' (text columns only)."""
-    columns = columns or [f.name for f in df.schema.fields if is_text(f.dataType)]
-    return df.withColumns({c: F.coalesce(col(c), F.lit("")) for c in columns})
-
-
 @dataclass
 class Imputed:
     """A cleaned table and, per filled column, the single value written (None if it varies)."""

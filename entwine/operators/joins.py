@@ -20,7 +20,6 @@ from entwine.operators.ordering import with_row_index
 BROADCAST_MAX_ROWS = 1_000_000
 # Pairs one task should produce for a single key before the key is split.
 PAIRS_PER_TASK = 2_000_000
-MAX_SALT = 4096
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -37,7 +36,6 @@ def pairs_by_key(
     right: DataFrame,
     key: str,
     pairs_per_task: int = PAIRS_PER_TASK,
-    max_salt: int = MAX_SALT,
 ) -> DataFrame:
     """Inner equi-join of ``left`` and ``right`` on ``key``, splitting hot keys.
 
@@ -54,7 +52,6 @@ def pairs_by_key(
         .select(
             col(key),
             F.least(
-                F.lit(max_salt).cast("bigint"),
                 F.ceil(F.col("_nl") * F.col("_nr") / F.lit(float(pairs_per_task))),
                 F.col("_nl"),
             ).alias("_s"),
@@ -101,17 +98,15 @@ def concat_by_position(
     )
 
 
-def attach_labels(df: DataFrame, labels: DataFrame, key: str) -> DataFrame:
-    """Write labels back onto every row of ``df``; rows without a label get NULL."""
-    return df.join(labels, key, "left")
+def join_inner(left: DataFrame, right: DataFrame, on: list[str], null_safe: bool = True) -> DataFrame:
+    """Inner equi-join on shared key columns, which appear once and first.
 
-
-def join_inner(left: DataFrame, right: DataFrame, on: list[str], null_safe: bool = False) -> DataFrame:
-    """Inner equi-join on shared key columns; with ``null_safe`` NULL keys match each other."""
-    if not null_safe:
-        return left.join(right, on, "inner")
-    cond = None
-    for k in on:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, "inner").drop(*[right[k] for k in on])
+    NULL keys match each other unless ``null_safe`` is off. Other columns that
+    both sides have get the suffix ``_x`` on the left and ``_y`` on the right.
+    """
+    shared = (set(left.columns) & set(right.columns)) - set(on)
+    names = lambda df, end: [(c, c + end if c in shared else c) for c in df.columns if c not in on]
+    a = left.select(*[col(k) for k in on], *[col(c).alias(n) for c, n in names(left, "_x")])
+    b = right.select(*[col(k).alias(f"_key{i}") for i, k in enumerate(on)], *[col(c).alias(n) for c, n in names(right, "_y")])
+    same = [a[k].eqNullSafe(b[f"_key{i}"]) if null_safe else a[k] == b[f"_key{i}"] for i, k in enumerate(on)]
+    return a.join(b, same, "inner").drop(*[f"_key{i}" for i in range(len(on))])

@@ -57,38 +57,6 @@ def silhouette_dense(assigned: DataFrame, features: list[str], label: str = "clu
     return assigned.agg(F.avg(_score(col(label), labels, sizes, means))).first()[0]
 
 
-def silhouette_sparse(entries: DataFrame, assigned: DataFrame) -> float | None:
-    """Mean silhouette of sparse points ``(doc_id, term_index, w)`` labelled by ``assigned(doc_id, cluster)``.
-
-    Documents with no entries are zero vectors and still count.
-    """
-    norms = entries.groupBy("doc_id").agg(F.sum(F.col("w") * F.col("w")).alias("sq"))
-    labelled = assigned.select("doc_id", "cluster").join(norms, "doc_id", "left").select(
-        "doc_id", "cluster", F.coalesce(F.col("sq"), F.lit(0.0)).alias("sq")
-    )
-    stats = labelled.groupBy("cluster").agg(F.count(F.lit(1)).alias("_n"), F.sum("sq").alias("_q")).collect()
-    if len(stats) < 2:
-        return None
-    labels = [r["cluster"] for r in stats]
-    sizes = [r["_n"] for r in stats]
-    sums = (
-        entries.join(assigned.select("doc_id", "cluster"), "doc_id")
-        .groupBy("cluster", "term_index")
-        .agg(F.sum("w").alias("s"))
-    )
-    dots = (
-        entries.join(broadcast_if_small(sums), "term_index")
-        .groupBy("doc_id")
-        .agg(*[F.sum(F.when(F.col("cluster") == lab, F.col("w") * F.col("s"))).alias(f"_d{i}") for i, lab in enumerate(labels)])
-    )
-    full = labelled.join(dots, "doc_id", "left")
-    means = [
-        F.col("sq") - F.lit(2.0) * F.coalesce(F.col(f"_d{i}"), F.lit(0.0)) / F.lit(float(r["_n"])) + F.lit(r["_q"] / r["_n"])
-        for i, r in enumerate(stats)
-    ]
-    return full.agg(F.avg(_score(F.col("cluster"), labels, sizes, means))).first()[0]
-
-
 def silhouette_dense_many(
     points: DataFrame, features: list[str], centers: list[list[list[float]]]
 ) -> list[tuple[float | None, float]]:

@@ -68,10 +68,10 @@ class Vocabulary:
         return self.table.count()
 
 
-def fit_vocabulary(docs: DataFrame, counts: DataFrame) -> Vocabulary:
-    """Document frequency and smoothed idf of every term; terms numbered in code-point order."""
+def fit_vocabulary(docs: DataFrame, counts: DataFrame, min_df: int = 1) -> Vocabulary:
+    """Document frequency and smoothed idf of terms in at least ``min_df`` documents, numbered in code-point order."""
     n_docs = docs.count()
-    dfs = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    dfs = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df")).filter(F.col("df") >= min_df)
     idf = F.log((F.lit(1.0) + F.lit(float(n_docs))) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
     table = with_row_index(dfs.withColumn("idf", idf), [F.col("term")], "term_index")
     return Vocabulary(

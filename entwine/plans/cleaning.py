@@ -80,17 +80,23 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def run_clean_companies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> CleaningRun:
-    raw = read_table(spark, data_dir, "companies")
+def run_clean_companies(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, raw: DataFrame | None = None
+) -> CleaningRun:
+    """Profile and clean the company list, or ``raw`` in its place, such as one that was read from CSV."""
+    raw = read_table(spark, data_dir, "companies") if raw is None else raw
     out_dir = out_dir or job_dir(spark, "clean_companies", data_dir)
     profile = _write(missing_counts(raw, "space"), f"{out_dir}/profile_before")
-    blank = first_row_where_equals(raw, "workers", " ", "rank")
+    blank = _write(first_row_where_equals(raw, "workers", " ", "rank"), f"{out_dir}/first_blank_row")
     cleaned = _write(clean_companies_frame(raw).df, f"{out_dir}/cleaned")
     return CleaningRun(profile, blank, cleaned, f"{out_dir}/cleaned")
 
 
-def run_clean_faculty(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> CleaningRun:
-    raw = read_table(spark, data_dir, "faculty")
+def run_clean_faculty(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, raw: DataFrame | None = None
+) -> CleaningRun:
+    """Profile and clean the researcher feed, or ``raw`` in its place, such as one that was read from CSV."""
+    raw = read_table(spark, data_dir, "faculty") if raw is None else raw
     out_dir = out_dir or job_dir(spark, "clean_faculty", data_dir)
     profile = _write(missing_counts(raw, "space"), f"{out_dir}/profile_before")
     cleaned = _write(clean_faculty_frame(raw).df, f"{out_dir}/cleaned")

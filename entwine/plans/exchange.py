@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entwine.functions.columns import sql_type_name
+from entwine.functions.columns import col
 from entwine.sources.csv import read_csv, write_csv
 from entwine.sources.tables import read_table
 from entwine.storage import job_dir
@@ -26,11 +26,34 @@ def csv_semicolon_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(F.col("company_id").cast("bigint"), F.col("name").cast("string"), F.col("description").cast("string"))
 
 
+def guess_types(text: DataFrame) -> DataFrame:
+    """The narrowest type that holds all cells of each text column: int, bigint, double or string.
+
+    One pass over the table. Empty cells do not count, and a column without
+    others is a string; ``NaN`` is a double.
+    """
+
+    def fits(c: str) -> list[Column]:
+        cell = F.when(col(c) != "", col(c))
+        whole = cell.rlike(r"^[+-]?[0-9]+\z")
+        number = cell.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z") | (cell == "NaN")
+        return [
+            F.bool_and(F.when(cell.isNotNull(), whole & cell.try_cast("int").isNotNull())),
+            F.bool_and(F.when(cell.isNotNull(), whole & cell.try_cast("bigint").isNotNull())),
+            F.bool_and(number),
+        ]
+
+    names = text.columns
+    checks = [x.alias(f"_{i}_{j}") for i, c in enumerate(names) for j, x in enumerate(fits(c))]
+    found = text.agg(*checks).first()
+    kinds = ("int", "bigint", "double")
+    guess = lambda i: next((kind for j, kind in enumerate(kinds) if found[f"_{i}_{j}"]), "string")
+    rows = [(i + 1, c, guess(i)) for i, c in enumerate(names)]
+    return text.sparkSession.createDataFrame(rows, "position int, column_name string, inferred_type string")
+
+
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The column types Spark discovers when reading the company list back from comma-separated text."""
+    """The column types found when reading the company list back from comma-separated text."""
     path = f"{job_dir(spark, 'companies_csv_types', data_dir)}/companies"
     write_csv(read_table(spark, data_dir, "companies"), path, mode="overwrite")
-    found = read_csv(spark, path, infer=True).schema
-    rows = [(i + 1, f.name, sql_type_name(f.dataType)) for i, f in enumerate(found.fields)]
-    # One row per column of the discovered schema, which is already on the driver.
-    return spark.createDataFrame(rows, "position int, column_name string, inferred_type string")
+    return guess_types(read_csv(spark, path))

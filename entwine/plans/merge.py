@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from entwine.functions.columns import col, numeric_columns
 from entwine.functions.missing import present
 from entwine.operators import kmeans
-from entwine.operators.joins import concat_by_position
+from entwine.operators.joins import concat_by_position, join_inner
 from entwine.operators.lloyd import lloyd_dense
 from entwine.operators.scaling import Scaler, assemble, fit_standard
 from entwine.operators.silhouette import silhouette_dense
 from entwine.sources.csv import write_csv
-from entwine.sources.tables import read_table
+from entwine.sources.tables import read_table, table_path
 from entwine.storage import job_dir
 
 K = 3
@@ -120,3 +120,9 @@ def silhouette_given_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     sil = silhouette_dense(scaled, names, label="likely_to_change")
     scaled.unpersist()
     return spark.createDataFrame([(n, sil)], "n_rows bigint, silhouette double")
+
+
+def merge_on_shared_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with their labels: rows of both tables that share a document id."""
+    documents, labels = (spark.read.parquet(table_path(data_dir, name)) for name in ("documents", "labels"))
+    return join_inner(documents, labels, ["doc_id"])

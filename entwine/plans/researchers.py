@@ -33,10 +33,13 @@ def upsert_current(table: VersionedTable, feed: DataFrame, version: int | None =
 
 
 def upsert_faculty_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into the current-profile table and return that table."""
+    """A new version of the current-profile table that holds exactly the researchers of the feed.
+
+    Use ``upsert_current`` to merge a slice of the feed into what is there.
+    """
     feed = read_table(spark, data_dir, "faculty")
     table = VersionedTable(spark, job_dir(spark, "faculty_current", data_dir))
-    upsert_current(table, feed)
+    table.commit(current_profiles(feed))
     return table.read()
 
 
@@ -140,3 +143,15 @@ def place_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(
         "company_id", "place", F.coalesce(F.col("n_researchers"), F.lit(0)).cast("bigint").alias("n_researchers")
     )
+
+
+def place_match_counts_by_researcher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each current researcher, the number of companies in the same place.
+
+    Companies are counted per place before the join, so a place that holds many
+    of both sides costs one row there.
+    """
+    researchers, companies = _places(spark, data_dir)
+    per_place = companies.filter(F.col("place").isNotNull()).groupBy("place").agg(F.count(F.lit(1)).alias("n"))
+    joined = researchers.join(broadcast_if_small(per_place), "place", "left")
+    return joined.select("researcher_id", "place", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_companies"))

@@ -113,8 +113,8 @@ def segment_sweep(spark: SparkSession, data_dir: str, seed: int = kmeans.SEED) -
     scored = silhouette_dense_many(points, POINTS, centers)
     sizes = _cluster_sizes(points, centers)
     rows = [
-        (fit.k, sil, fit.wssse, sum(1 for n in sz if n > 0))
-        for fit, (sil, _), sz in zip(fits, scored, sizes)
+        (fit.k, sil, wssse, sum(1 for n in sz if n > 0))
+        for fit, (sil, wssse), sz in zip(fits, scored, sizes)
     ]
     points.unpersist()
     return spark.createDataFrame(rows, "k int, silhouette double, wssse double, n_clusters int")

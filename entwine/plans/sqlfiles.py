@@ -15,7 +15,3 @@ def read_sql(name: str) -> str:
         if path.is_file():
             return path.read_text()
     raise FileNotFoundError(f"no reference SQL named {name!r}")
-
-
-def sql_names() -> list[str]:
-    return sorted(p.name[:-4] for pkg in PACKAGES for p in files(pkg).iterdir() if p.name.endswith(".sql"))

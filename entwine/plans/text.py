@@ -30,7 +30,7 @@ def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stop_words")
 
 
-def company_vocabulary(spark: SparkSession, data_dir: str) -> tfidf.Vocabulary:
+def company_vocabulary(spark: SparkSession, data_dir: str, min_df: int = 1) -> tfidf.Vocabulary:
     """Fit the company-description vocabulary and keep it as a table in the job folder.
 
     Each fit gets its own folder, so results that still read an earlier fit
@@ -38,7 +38,7 @@ def company_vocabulary(spark: SparkSession, data_dir: str) -> tfidf.Vocabulary:
     """
     docs = company_docs(spark, data_dir)
     counts = tfidf.term_counts(docs, stop_words(spark, data_dir))
-    vocab = tfidf.fit_vocabulary(docs, counts)
+    vocab = tfidf.fit_vocabulary(docs, counts, min_df)
     folder = f"{job_dir(spark, 'company_vocabulary', data_dir)}/vocabulary-{uuid.uuid4().hex[:12]}"
     return tfidf.save_vocabulary(vocab, folder)
 
@@ -62,6 +62,11 @@ def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return company_vocabulary(spark, data_dir).table
 
 
+def vocabulary_pruned_min_df(spark: SparkSession, data_dir: str, min_df: int = 5) -> DataFrame:
+    """The company vocabulary without terms that occur in fewer than ``min_df`` descriptions."""
+    return company_vocabulary(spark, data_dir, min_df).table
+
+
 def _weights(spark: SparkSession, data_dir: str, vocab: tfidf.Vocabulary) -> tuple[DataFrame, DataFrame]:
     stops = stop_words(spark, data_dir)
     comp = tfidf.weights(tfidf.term_counts(company_docs(spark, data_dir), stops), vocab)

@@ -38,10 +38,18 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "error") ->
 
 
 def read_csv(
-    spark: SparkSession, path: str, sep: str = ",", infer: bool = False, schema: T.StructType | str | None = None
+    spark: SparkSession,
+    path: str,
+    sep: str = ",",
+    infer: bool = False,
+    schema: T.StructType | str | None = None,
+    null_value: str = "",
 ) -> DataFrame:
-    """Read delimited text with a header: as declared, with types guessed from values, or all text."""
-    reader = spark.read.options(**READ_OPTIONS).option("sep", sep)
+    """Read delimited text with a header: as declared, with types guessed from values, or all text.
+
+    Cells that equal ``null_value``, such as ``NA``, read as NULL; so do empty ones.
+    """
+    reader = spark.read.options(**READ_OPTIONS).option("sep", sep).option("nullValue", null_value)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", "true" if infer else "false").csv(path)

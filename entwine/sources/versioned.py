@@ -28,7 +28,9 @@ class VersionedTable:
     def latest_version(self) -> int | None:
         try:
             row = self.spark.read.parquet(self._log).agg(F.max("version")).first()
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return row[0]
 

@@ -12,7 +12,6 @@ import tempfile
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -61,12 +60,3 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     digest = hashlib.sha1("\0".join(inputs).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/entwine/{job}-{digest}"
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True if Spark can list anything at ``path``."""
-    try:
-        spark.read.format("binaryFile").load(path).limit(1).count()
-        return True
-    except AnalysisException:
-        return False

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from entwine.functions.missing import missing
 from entwine.operators import tfidf
 from entwine.operators.lloyd import assign_dense
+from entwine.operators.scaling import Scaler
 from entwine.plans.cleaning import clean_faculty_frame
 from entwine.plans.researchers import current_profiles
 from entwine.plans.segments import POINTS, lloyd_run, scaled_points, enrollee_scaler
@@ -37,7 +38,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int |
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(data_dir, name) + "*")
+    # A file stream takes a folder or a pattern; this pattern matches the table's own name alone.
+    return reader.parquet(table_path(data_dir, name)[:-1] + "[t]")
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -54,13 +56,13 @@ def stream_missing_profile_faculty(spark: SparkSession, data_dir: str) -> DataFr
         F.count(F.lit(1)).alias("_rows"),
         *[F.count_if(missing(F.col(c), feed.schema[c].dataType, "space")).alias(f"_m{i}") for i, c in enumerate(names)],
     )
-    out = f"{base}/counts"
+    table = VersionedTable(spark, f"{base}/counts")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        table.commit(batch, version=batch_id)
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{base}/checkpoint")
-    totals = spark.read.parquet(out)
+    totals = table.read()
     return totals.select(
         F.inline(
             F.array(
@@ -118,9 +120,19 @@ def stream_clean_current_faculty(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_tfidf_faculty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Researcher descriptions weighted against the company vocabulary as they stream in."""
+    """Researcher descriptions weighted against the company vocabulary as they stream in.
+
+    The vocabulary is fitted before the first start and kept beside the
+    stream's progress; later starts read it back.
+    """
     base = job_dir(spark, "stream_tfidf_faculty", data_dir)
-    vocab = company_vocabulary(spark, data_dir)
+    fitted = VersionedTable(spark, f"{base}/vocabulary")
+    if fitted.latest_version() is None:
+        vocab = company_vocabulary(spark, data_dir)
+        fitted.commit(vocab.table.withColumn("n_docs", F.lit(vocab.n_docs)))
+    terms = fitted.read()
+    first = terms.select("n_docs").first()
+    vocab = tfidf.Vocabulary(terms.drop("n_docs"), first[0] if first else 0)
     stops = spark.read.schema(SCHEMAS["stop_words"]).parquet(table_path(data_dir, "stop_words"))
     out = f"{base}/weights"
 
@@ -139,15 +151,23 @@ def stream_tfidf_faculty(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_assign_enrollees(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Job seekers scaled and assigned to the reproducible cluster centres as their rows stream in.
 
-    Scaling divisors and centres are fitted once on the whole table before
-    the stream starts and travel with the query as literals.
+    Scaling divisors and centres are fitted once on the whole table before the
+    first start, kept beside the stream's progress, and travel with the query as
+    literals.
     """
     base = job_dir(spark, "stream_assign_enrollees", data_dir)
-    scaler = enrollee_scaler(spark, data_dir)
-    result = lloyd_run(scaled_points(spark, data_dir, scaler), k)
+    fitted = VersionedTable(spark, f"{base}/model")
+    if fitted.latest_version() is None:
+        scaler = enrollee_scaler(spark, data_dir)
+        centers = lloyd_run(scaled_points(spark, data_dir, scaler), k).centers
+        row = (scaler.features, scaler.centre, scaler.divisor, [[float(x) for x in c] for c in centers])
+        kinds = "features array<string>, centre array<double>, divisor array<double>, centers array<array<double>>"
+        fitted.commit(spark.createDataFrame([row], kinds))
+    model = fitted.read().first()
+    scaler = Scaler(model.features, model.centre, model.divisor)
     stream = read_stream(spark, data_dir, "enrollees")
     scaled = scaler.transform(stream, POINTS, keep=["enrollee_id"])
-    assigned = assign_dense(scaled, POINTS, result.centers).select("enrollee_id", F.col("cluster").cast(T.IntegerType()))
+    assigned = assign_dense(scaled, POINTS, model.centers).select("enrollee_id", F.col("cluster").cast(T.IntegerType()))
     out = f"{base}/assignments"
     _run(assigned.writeStream.format("parquet").option("path", out).outputMode("append"), f"{base}/checkpoint")
     return spark.read.parquet(out)
