@@ -1,18 +1,17 @@
 """Groups of texts whose sets of word sequences are nearly equal, by an index of count vectors.
 
 The sequences (shingles) of a text are hashed into groups, and the counts of
-its groups are its point. Two sets of similarity 0.9 differ in few sequences,
-so their points differ in few groups. The index is a tree: the size of a set
-picks the branch, and the branch cuts the groups into one block more than two
-similar sets may differ in. Such sets must therefore agree on all counts of
-one block at least, and each such region of points is a leaf. Among points
-that share a leaf, the overlap of two sets is at most the sum of the smaller
-counts; pairs that pass this bound are compared exactly.
-
-Large leaves are not paired off. Their sets are first compared with two of
-them. What that joins is one component, and only points of different components
-are held against each other after that: first for just enough pairs to join all
-of them, and once these are compared, for all that is left.
+its groups are its point. The index has two levels. The upper one has a region
+for each of very many fine groups; a set lies in the regions of the first few
+of its groups, in an order that puts common groups last. These are so many that
+the rest is too small to make two sets similar, so similar sets share a region.
+In a region, points of coarse groups are held against each other: two sets
+overlap by at most the sum of the smaller counts. Pairs that pass this bound are
+compared exactly.
+
+Large regions are not paired off. A first round finds just enough pairs to join
+all sets that may be similar; what these pairs link is one component, and the
+second round looks at the pairs between components that are left.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from entwine.llm.components import connected
@@ -35,12 +34,14 @@ from entwine.operators.joins import broadcast_if_small
 SIMILAR = 90
 WIDTH = 3
 #: Groups in the points that bound overlaps.
-GROUPS = 256
-#: Points of a leaf that one task holds against as many others, and points of small leaves that it handles together.
+GROUPS = 128
+#: Fine groups in more sets than this are common; at most so many of them are told to the tasks. Any order of the groups
+#: gives the same result, so neither number can lose a pair.
+COMMON = 100
+MOST_COMMON = 500_000
+#: Points of a region that one task holds against as many others, and points of small regions that it handles together.
 PIECE = 2048
 TOGETHER = 20_000
-#: Ratio between the largest and the smallest set of a branch.
-BRANCH = 1.25
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -114,46 +115,17 @@ def shingle_sets(texts: pa.StringArray, width: int = WIDTH) -> list[np.ndarray]:
     return out
 
 
-def branches(n: int, similar: int = SIMILAR) -> list[tuple[int, int, int]]:
-    """The branches in which a set of ``n`` meets similar ones, each with its number of blocks and of spare ones.
+def regions(elements: np.ndarray, common: np.ndarray, similar: int = SIMILAR) -> np.ndarray:
+    """The fine groups whose regions a set lies in: its first ones in the common order.
 
-    Sets a and b of similarity ``similar`` percent differ in at most
-    ``(100 - similar) / (100 + similar)`` of ``a + b`` elements. A pair meets in
-    the branch of its larger set, so a set also joins the next branch if a
-    similar set can lie there. Two such sets agree on one block more than there
-    are spare ones, at least.
+    A similar set shares at least ``similar`` percent of the elements. With one
+    more than the others, the first elements cannot all be missing from it.
     """
-    out, low, k = [], 1, 0
-    while low * similar <= n * 100:
-        high = max(low + 1, int(low * BRANCH))
-        if n < high:
-            differ = (100 - similar) * 2 * (high - 1) // (100 + similar)
-            spare = 2 + differ // 16 if differ > 8 else 0
-            out.append((k, differ + 1 + spare, spare))
-        low, k = high, k + 1
-    return out
-
-
-def leaves(elements: np.ndarray, similar: int = SIMILAR) -> np.ndarray:
-    """Names of the regions that hold the point of a set: one for each block of each of its branches.
-
-    Blocks without elements tell nothing about a set. They are left out unless
-    there are more of them than spare blocks, as only then two similar sets
-    might agree on nothing else.
-    """
-    out = []
-    for k, blocks, spare in branches(len(elements), similar):
-        if blocks == 1:
-            continue  # sets so small are similar only if they are equal
-        block = (elements % np.uint64(blocks)).astype(np.int64)
-        counts = np.zeros(blocks, np.uint64)
-        # Equal counts in all fine groups of a block give equal sums; the reverse fails for one in 2**64.
-        np.add.at(counts, block, _mix(elements >> np.uint64(16)))
-        salt = np.array([k + 1], np.uint64) * np.uint64(0xA0761D6478BD642F)
-        names = _mix(counts + np.arange(blocks, dtype=np.uint64) * ODD + salt)
-        filled = counts != 0
-        out.append(names[filled] if blocks - filled.sum() <= spare else names)
-    return np.concatenate(out) if out else np.empty(0, np.uint64)
+    if not len(elements):
+        return elements
+    n = len(elements) + (-similar * len(elements)) // 100 + 1
+    late = common[np.minimum(np.searchsorted(common, elements), len(common) - 1)] == elements if len(common) else None
+    return elements[:n] if late is None else np.concatenate([elements[~late], elements[late]])[:n]
 
 
 def _longs(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -162,26 +134,42 @@ def _longs(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
 
 
-def index_sets(docs: DataFrame, similar: int = SIMILAR, width: int = WIDTH) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` (equal for equal sets; NULL if empty) and ``leaves`` of each document."""
+def index_sets(docs: DataFrame, width: int = WIDTH) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``set_id`` (equal for equal sets; NULL if empty) of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_runs(batch, "text"):
                 sets = shingle_sets(part.column("text"), width)
-                ids = [int(_mix(s.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) if len(s) else None for s in sets]
+                counts = pa.array([len(s) for s in sets], pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("doc_id"),
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array(ids, pa.int64()),
-                        _longs([leaves(s, similar) for s in sets]),
-                    ],
-                    ["doc_id", "n_shingles", "set_id", "leaves"],
+                    [part.column("doc_id"), counts, pa.array(map(_set_id, sets), pa.int64())],
+                    ["doc_id", "n_shingles", "set_id"],
                 )
 
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return rows.mapInArrow(run, "doc_id bigint, n_shingles bigint, set_id bigint, leaves array<bigint>")
+    return rows.mapInArrow(run, "doc_id bigint, n_shingles bigint, set_id bigint")
+
+
+def _set_id(elements: np.ndarray) -> int | None:
+    total = elements.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(elements))
+    return int(_mix(total).view(np.int64)[0]) if len(elements) else None
+
+
+def _regions(docs: DataFrame, common: list[int], similar: int, width: int) -> DataFrame:
+    """``set_id`` and ``leaf``, one row for each region that a document's set lies in."""
+    late = np.sort(np.array(common, np.int64).view(np.uint64))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in small_runs(batch, "text"):
+                sets = [s for s in shingle_sets(part.column("text"), width) if len(s)]
+                found = [regions(s, late, similar) for s in sets]
+                ids = np.repeat(np.array([_set_id(s) for s in sets], np.int64), [len(f) for f in found])
+                leaf = np.concatenate([*found, np.empty(0, np.uint64)]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(leaf)], ["set_id", "leaf"])
+
+    return docs.select("text").mapInArrow(run, "set_id bigint, leaf bigint")
 
 
 def _passes(shared, sizes, similar: int):
@@ -197,7 +185,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             for part in small_runs(batch, "text"):
                 sets = shingle_sets(part.column("text"), width)
                 points = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets]
-                points = pa.array([p.astype("<i4").tobytes() for p in points], pa.binary())
+                points = pa.array([p.astype("u1" if p.max() < 256 else "<i4").tobytes() for p in points], pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("set_id"), _longs(sets), points], ["set_id", "elements", "point"]
                 )
@@ -217,7 +205,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
 
 
 def _with_components(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The members (``leaf``, ``set_id``) of leaves that hold more than one component, with their ``component``."""
+    """The members (``leaf``, ``set_id``) of regions that hold more than one component, with their ``component``."""
     components = connected(links, "a", "b").withColumnRenamed("node", "set_id")
     named = members.select("leaf", "set_id").join(components, "set_id", "left")
     named = named.withColumn("component", F.coalesce("component", "set_id"))
@@ -226,10 +214,10 @@ def _with_components(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _pairs_within_bound(members: DataFrame, sets: DataFrame, similar: int, joining: bool) -> DataFrame:
-    """Pairs of one leaf and different components whose points allow them to be similar.
+    """Pairs of one region and different components whose points allow them to be similar.
 
     With ``joining``, a task leaves out pairs whose components would be one if
-    all pairs before were similar. A leaf of many points is cut into pieces, and
+    all pairs before were similar. A region of many points is cut into pieces, and
     a task gets two of them.
     """
     sizes = members.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / PIECE).alias("pieces"))
@@ -255,7 +243,8 @@ def _pairs_within_bound(members: DataFrame, sets: DataFrame, similar: int, joini
         table = table.sort_by("leaf")
         leaf, ids, own = (table.column(c).to_numpy() for c in ("leaf", "set_id", "own"))
         component = table.column("component").to_numpy().copy()
-        points = np.frombuffer(b"".join(table.column("point").to_pylist()), "<i4").reshape(-1, GROUPS)
+        points = table.column("point").to_pylist()
+        points = np.stack([np.frombuffer(p, "u1" if len(p) == GROUPS else "<i4") for p in points]).astype(np.int32)
         sizes = points.sum(axis=1)
         apart = table.column("i")[0].as_py() != table.column("j")[0].as_py()
         edges = [*np.flatnonzero(np.r_[True, leaf[1:] != leaf[:-1]]).tolist(), len(leaf)]
@@ -285,20 +274,18 @@ def join_similar(docs: DataFrame, similar: int = SIMILAR, width: int = WIDTH) ->
     links, the document's own included. Empty sets link with nothing. Repeated
     rows each get a row, and NULL ids stay NULL unless they link to another id.
     """
-    index = written(index_sets(docs, similar, width), "index")
-    places = index.select("set_id", F.explode("leaves").alias("leaf")).filter("set_id is not null")
-    shared = (
-        places.groupBy("leaf")
-        .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-        .filter("low != high")
-    )
-    # Only sets that share a leaf with another set go on.
-    members = written(places.join(shared, "leaf").distinct(), "members")
+    index = written(index_sets(docs, width), "index")
+    counts = _regions(docs, [], similar, width).groupBy("leaf").agg(F.count(F.lit(1)).alias("n"))
+    common = counts.filter(F.col("n") > COMMON).orderBy(F.desc("n"), "leaf").limit(MOST_COMMON).select("leaf")
+    places = _regions(docs, [r[0] for r in common.collect()], similar, width)
+    # Only sets that share a region with another set go on.
+    whole = Window.partitionBy("leaf")
+    shared = places.withColumn("low", F.min("set_id").over(whole)).withColumn("high", F.max("set_id").over(whole))
+    members = written(shared.filter("low != high").select("leaf", "set_id").distinct(), "members")
     first = index.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     sets = _full_sets(docs, first.join(members.select("set_id").distinct(), "set_id"), width)
 
-    star = members.select(F.col("set_id").alias("a"), F.explode(F.array("low", "high")).alias("b")).filter("a != b")
-    links = _similar(star, sets, similar)
+    links = sets.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
     open_ = members
     for joining in (True, False):
         open_ = _with_components(open_, links)
