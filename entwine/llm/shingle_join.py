@@ -177,28 +177,35 @@ def _passes(shared, sizes, similar: int):
     return (100 + similar) * shared >= similar * sizes
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """``set_id``, its ``elements`` and its ``point``, for one document of each wanted set."""
+def _points(sets: list[np.ndarray]) -> pa.Array:
+    """Counts of the coarse groups, in one byte each where they fit."""
+    counts = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets]
+    return pa.array([c.astype("u1" if c.max() < 256 else "<i4").tobytes() for c in counts], pa.binary())
+
+
+def _of_sets(texts: DataFrame, ids: DataFrame, width: int, name: str) -> DataFrame:
+    """``set_id`` and either the ``point`` or the ``elements`` of each wanted set, from one document that has it.
+
+    ``texts`` has ``doc_id``, ``text``; ``ids`` has ``doc_id`` and ``set_id``.
+    """
+    make, kind = {"point": (_points, "binary"), "elements": (_longs, "array<bigint>")}[name]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in small_runs(batch, "text"):
-                sets = shingle_sets(part.column("text"), width)
-                points = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets]
-                points = pa.array([p.astype("u1" if p.max() < 256 else "<i4").tobytes() for p in points], pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("set_id"), _longs(sets), points], ["set_id", "elements", "point"]
-                )
+                new = make(shingle_sets(part.column("text"), width))
+                yield pa.RecordBatch.from_arrays([part.column("set_id"), new], ["set_id", name])
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(broadcast_if_small(wanted), "doc_id")
-    full = texts.select("set_id", "text").mapInArrow(run, "set_id bigint, elements array<bigint>, point binary")
-    return written(full.dropDuplicates(["set_id"]), "sets")
+    rows = texts.join(broadcast_if_small(ids), "doc_id").select("set_id", "text")
+    return written(rows.mapInArrow(run, f"set_id bigint, {name} {kind}").dropDuplicates(["set_id"]), name)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
+def _similar(pairs: DataFrame, texts: DataFrame, first: DataFrame, similar: int, width: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar."""
+    ordered = written(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    wanted = ordered.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sets = _of_sets(texts, first.join(wanted, "set_id"), width, "elements")
     side = lambda name: sets.select(F.col("set_id").alias(name), F.col("elements").alias(f"{name}_set"))
-    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     both = ordered.join(side("a"), "a").join(side("b"), "b")
     shared = F.size(F.array_intersect("a_set", "b_set"))
     return written(both.filter(_passes(shared, F.size("a_set") + F.size("b_set"), similar)).select("a", "b"), "links")
@@ -213,7 +220,7 @@ def _with_components(members: DataFrame, links: DataFrame) -> DataFrame:
     return written(named.join(open_.select("leaf"), "leaf"), "open")
 
 
-def _pairs_within_bound(members: DataFrame, sets: DataFrame, similar: int, joining: bool) -> DataFrame:
+def _pairs_within_bound(members: DataFrame, points: DataFrame, similar: int, joining: bool) -> DataFrame:
     """Pairs of one region and different components whose points allow them to be similar.
 
     With ``joining``, a task leaves out pairs whose components would be one if
@@ -236,7 +243,7 @@ def _pairs_within_bound(members: DataFrame, sets: DataFrame, similar: int, joini
             "set_id",
             "component",
         )
-        .join(sets.select("set_id", "point"), "set_id")
+        .join(points, "set_id")
     )
 
     def compare(table: pa.Table) -> pa.Table:
@@ -282,14 +289,17 @@ def join_similar(docs: DataFrame, similar: int = SIMILAR, width: int = WIDTH) ->
     whole = Window.partitionBy("leaf")
     shared = places.withColumn("low", F.min("set_id").over(whole)).withColumn("high", F.max("set_id").over(whole))
     members = written(shared.filter("low != high").select("leaf", "set_id").distinct(), "members")
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     first = index.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    sets = _full_sets(docs, first.join(members.select("set_id").distinct(), "set_id"), width)
+    first = written(first.join(members.select("set_id").distinct(), "set_id"), "first")
+    points = _of_sets(texts, first, width, "point")
 
-    links = sets.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
+    links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
     open_ = members
     for joining in (True, False):
         open_ = _with_components(open_, links)
-        links = links.union(_similar(_pairs_within_bound(open_, sets, similar, joining), sets, similar))
+        near = _pairs_within_bound(open_, points, similar, joining)
+        links = links.union(_similar(near, texts, first, similar, width))
 
     named = index.join(connected(links, "a", "b").withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id")
