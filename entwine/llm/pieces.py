@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 #: The characters of Unicode's White_Space property, as a regular expression class body.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: Pieces a worker remembers; beyond that it forgets all but those in use, which changes its speed only.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 #: Bytes of text, or ids, that a task works on at a time.
-RUN = 4_000_000
+RUN = 1_000_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -60,8 +60,9 @@ def id_lists(blobs: list[bytes]) -> pa.ListArray:
 def small_runs(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """``batch`` in slices whose texts or lists in ``column`` take about ``RUN`` together, one row at least."""
     values = batch.column(column)
-    size = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-    run = np.cumsum(pc.fill_null(size, 0).to_numpy(zero_copy_only=False), dtype=np.int64) // RUN
+    is_list = pa.types.is_list(values.type)
+    size = pc.fill_null(pc.list_value_length(values) if is_list else pc.binary_length(values), 0)
+    run = np.cumsum(size.to_numpy(zero_copy_only=False), dtype=np.int64) * (4 if is_list else 1) // RUN
     edges = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(values)]
     for a, b in zip(edges, edges[1:]):
         if b > a:
