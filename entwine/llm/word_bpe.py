@@ -26,6 +26,8 @@ from entwine.llm.scratch import tokenizer_file
 #: Added to the code of a word's last letter, which other tokens than those of word ends then cannot match.
 LAST = 0xE000
 NEVER = np.int64(2**40)
+#: Letters that the merge rules work on at a time.
+TABLE = 50_000
 
 
 def _ended(word: str) -> str:
@@ -45,25 +47,27 @@ class WordBpe:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         vocab = model["vocab"]
-        self.ranks = {pair: rank for rank, pair in enumerate(merges)}
-        self.vocab = vocab
-        self.suffix = suffix
         self.letters = byte_letters()
 
         # How each token comes about: by the merge of `left` and `right` at `rank`; single letters by none.
         n = max(self.names) + 1
         self.left, self.right = np.full(n, -1, np.int64), np.full(n, -1, np.int64)
         self.rank = np.full(n, -1, np.int64)
-        keys = np.empty(len(merges), np.int64)
+        keys, tokens = np.empty(len(merges), np.int64), np.empty(len(merges), np.int64)
         for rank, (a, b) in enumerate(merges):
             x, y = vocab[a], vocab[b]
             keys[rank] = x << 32 | y
             # A string that several rules make is reached by the first of them only if that is its own encoding.
             token = vocab[a[: -len(suffix)] + b if a.endswith(suffix) else a + b]
+            tokens[rank] = token
             if self.rank[token] < 0:
                 self.left[token], self.right[token], self.rank[token] = x, y, rank
         order = np.argsort(keys, kind="stable")
-        self.pair_keys, self.pair_ranks = keys[order], order.astype(np.int64)
+        self.pair_keys, self.pair_ranks, self.pair_tokens = keys[order], order.astype(np.int64), tokens[order]
+        # Tokens of single letters, inside a word and at its end.
+        self.singles = np.full((2, 512), -1, np.int64)
+        for letter in self.letters.values():
+            self.singles[:, ord(letter)] = vocab[letter], vocab[letter + suffix]
 
         made = np.flatnonzero(self.rank >= 0)
         sound = np.ones(n, bool)
@@ -106,17 +110,44 @@ class WordBpe:
             open_ = open_[more]
         return apart
 
-    def merge(self, word: str) -> list[int]:
-        """Ids of one word, given in byte letters, by the merge rules themselves."""
-        parts = [*word[:-1], word[-1] + self.suffix]
-        while len(parts) > 1:
-            ranks = [self.ranks.get(pair, NEVER) for pair in zip(parts, parts[1:])]
-            best = min(ranks)
-            if best == NEVER:
-                break
-            at = ranks.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [self.vocab[p] for p in parts if p in self.vocab]
+    def _rule(self, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank of the rule that joins each two tokens, ``NEVER`` if none does, and the token that it makes."""
+        key = x << 32 | y
+        at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
+        known = (self.pair_keys[at] == key) & (x >= 0) & (y >= 0)
+        return np.where(known, self.pair_ranks[at], NEVER), self.pair_tokens[at]
+
+    def merge(self, words: list[str]) -> list[np.ndarray]:
+        """Ids of words, given in byte letters, by the merge rules themselves.
+
+        All words take a step at a time: each joins the first of its pairs with
+        the lowest rank. Words should be of similar length.
+        """
+        lengths = np.array([len(w) for w in words])
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        last = np.zeros(len(letters), np.int64)
+        last[np.cumsum(lengths) - 1] = 1
+        # One column more than letters, which stays empty.
+        ids = np.full((len(words), lengths.max() + 1), -1, np.int64)
+        ids[np.arange(ids.shape[1]) < lengths[:, None]] = self.singles[last, letters]
+        ranks = self._rule(ids[:, :-1], ids[:, 1:])[0]
+        out, rows, columns = ids.copy(), np.arange(len(words)), np.arange(ids.shape[1])
+        while len(rows):
+            at = ranks.argmin(axis=1)
+            going = ranks[np.arange(len(rows)), at] < NEVER
+            out[rows[~going]] = ids[~going]
+            rows, ids, ranks, at = rows[going], ids[going], ranks[going], at[going]
+            here = np.arange(len(rows))
+            made = self._rule(ids[here, at], ids[here, at + 1])[1]
+            after = columns > at[:, None]
+            ids = np.where(after, np.c_[ids[:, 1:], np.full(len(rows), -1)], ids)
+            ranks = np.where(after[:, :-1], np.c_[ranks[:, 1:], np.full(len(rows), NEVER)], ranks)
+            ids[here, at] = made
+            ranks[here, at] = self._rule(made, ids[here, at + 1])[0]
+            inner = here[at > 0]
+            left = at[inner] - 1
+            ranks[inner, left] = self._rule(ids[inner, left], made[inner])[0]
+        return [row[row >= 0] for row in out]
 
     def encode_words(self, words: list[str]) -> tuple[list[bytes], int]:
         """Id bytes of distinct, non-empty words in byte letters, and how many needed exact merging."""
@@ -135,9 +166,16 @@ class WordBpe:
         right[word[inner[bad]]] = False
         blob, edges = ids.astype("<i4").tobytes(), (4 * bounds).tolist()
         out = [blob[a:b] for a, b in zip(edges, edges[1:])]
-        failing = np.flatnonzero(~right).tolist()
-        for i in failing:
-            out[i] = np.array(self.merge(words[i]), "<i4").tobytes()
+        failing = sorted(np.flatnonzero(~right).tolist(), key=lambda i: len(words[i]))
+        start = 0
+        while start < len(failing):
+            # As many words as fill a table of bounded size with the longest of them.
+            stop = start + 1
+            while stop < len(failing) and (stop - start) * len(words[failing[stop]]) < TABLE:
+                stop += 1
+            for i, ids in zip(failing[start:stop], self.merge([words[i] for i in failing[start:stop]])):
+                out[i] = ids.astype("<i4").tobytes()
+            start = stop
         return out, len(failing)
 
 
