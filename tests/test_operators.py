@@ -139,16 +139,17 @@ def test_imputation_is_idempotent_and_keeps_present_values(spark, values):
     q=st.lists(st.tuples(st.integers(0, 6), st.integers(0, 5), st.sampled_from([0.5, 1.0])), max_size=20),
     t=st.lists(st.tuples(st.integers(0, 9), st.integers(0, 4), st.sampled_from([0.25, 0.5, 1.0])), max_size=30),
 )
-def test_top_by_postings_equals_brute_force(spark, q, t):
-    from entwine.operators.topn import top_by_postings
+def test_top_matches_equal_brute_force_however_the_work_is_dealt(spark, q, t):
+    from entwine.operators.topn import top_matches
 
     # term 5 never has postings; repeated weights make ties that the target id must break
     q = list({(a, b): c for a, b, c in q}.items())
     t = list({(a, b): c for a, b, c in t}.items())
     qdf = spark.createDataFrame([(a, b, c) for (a, b), c in q] or [], "qid long, term_index int, wq double")
     tdf = spark.createDataFrame([(a, b, c) for (a, b), c in t] or [], "tid long, term_index int, wt double")
-    postings = tdf.groupBy("term_index").agg(F.collect_list("tid").alias("targets"), F.collect_list("wt").alias("weights"))
-    got = sorted((r.qid, r.rank, r.tid, round(r.score, 9)) for r in top_by_postings(qdf, postings, "qid", "tid", 3).collect())
+    found = lambda *budgets: sorted(
+        (r.qid, r.rank, r.tid, round(r.score, 9)) for r in top_matches(qdf, tdf, "qid", "tid", 3, *budgets).collect()
+    )
     scores = {}
     for (qa, qterm), wq in q:
         for (ta, tterm), wt in t:
@@ -158,4 +159,5 @@ def test_top_by_postings_equals_brute_force(spark, q, t):
     for qa in sorted({k[0] for k in scores}):
         ranked = sorted(((-round(s, 12), ta, s) for (qq, ta), s in scores.items() if qq == qa and s > 0))[:3]
         want += [(qa, i + 1, ta, round(s, 9)) for i, (_, ta, s) in enumerate(ranked)]
-    assert got == sorted(want)
+    assert found() == sorted(want)
+    assert found(4, 6) == sorted(want)  # several blocks and parts
