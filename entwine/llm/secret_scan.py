@@ -1,9 +1,10 @@
 """Credentials in texts: candidates by form, false alarms removed by a random forest.
 
-Long strings of letters and digits are candidates. The forest looks at their
-length, at how often letters, digits and signs follow each other, at how much
-of them ordinary words cover, at signs of a path, and at the neighbouring
-words. It learns from labelled findings, such as those of an earlier review.
+Long strings of letters and digits are candidates, and so is every value that a
+text assigns to the name of a credential. The forest looks at their length, at
+how often letters, digits and signs follow each other, at how much of them
+ordinary words cover, at signs of a path, and at the neighbouring words. It
+learns from labelled findings, such as those of an earlier review.
 """
 
 from __future__ import annotations
@@ -18,8 +19,30 @@ from pyspark.sql import functions as F
 from entwine.llm.scratch import written
 from entwine.llm.spans import find_spans, let, no_spans
 
-#: A candidate is a whole run of these characters, of this length at least, with a letter and a digit in it.
-CANDIDATE = r"(?:(?<![A-Za-z0-9+/_=.-])|\G)[A-Za-z0-9+/_=.-]{16,}+"
+#: Characters of names and of most credentials. An equals sign ends a name; at the end of a value it is padding.
+RUN = "[A-Za-z0-9+/_.-]"
+PADDING = rf"={{1,2}}+(?!['\"]?{RUN})"
+#: The end of a name that credentials are assigned to.
+NAME = (
+    r"(?i:token|secret|passwo?r?d|passphrase|[_-]pass|pwd|credential|"
+    r"(?:api|access|account|auth|encryption|private|secret|signing)[\x20_-]?key)(?i:s?)(?:[_-]?[0-9]{1,2})?"
+)
+#: What stands between a name and its value: closing signs, perhaps a type, a colon or equals sign, an opening quote.
+ASSIGNS = (
+    r"[\\'\"\]]{0,3}+\s*+(?::\s*+[A-Za-z.\[\]]++\s++(?==))?+[:=]{1,2}+>?+"
+    r"\s*+(?:[bfru]?\\?['\"`])?+"
+)
+#: A value reaches to its closing quote. Without quotes it ends at a blank, and at signs before a blank or a next name.
+VALUE = (
+    r"(?:(?<=\\['\"])[^'\"\\\r\n]++(?=\\['\"])"
+    r"|(?<=[^\\]\")(?:[^\"\\\r\n]|\\.)++(?=\")|(?<=[^\\]')(?:[^'\\\r\n]|\\.)++(?=')|(?<=`)[^`\r\n]++(?=`)"
+    r"|(?:[^\s'\"`<>&;,.)\]}]|[&;,.)\]}]++(?!\z|[\s'\"`<>]|(?<=[&;,])(?:amp;)?+[\w-]++[:=]))++)"
+)
+#: Either an assignment, whose value is the candidate, or a whole run of some length that is not itself a name.
+CANDIDATE = (
+    rf"(?<!{RUN}){RUN}++(?:(?=[\\'\"\]]{{0,3}}+\s*+[:=])(?<={NAME}){ASSIGNS}{VALUE}"
+    rf"|(?<={RUN}{{16}})(?:{PADDING}|(?!=)))"
+)
 SECRET = "[secret]"
 #: Words that fill identifiers, file names and addresses but not credentials.
 ORDINARY = (
@@ -32,34 +55,63 @@ ORDINARY = (
     "src", "static", "status", "store", "system", "table", "task", "temp", "test", "text", "the", "time", "tmp",
     "type", "update", "user", "users", "value", "version", "video", "view", "web", "with", "www",
 )
-#: Names to which texts assign credentials; an assignment ends in a colon or an equals sign.
-ASSIGNED = r"(?:^|[^a-z])(?:token|secret|password|passwd|pwd|credential|(?:api|access|private|auth)[_-]?key)s?['\"]?\s*[:=]"
 #: Labelled rows of each class that the forest is fitted on, at most.
 FITTED_ROWS = 20_000
 NEIGHBOURS = 256
 NUMBERS = ("n_chars", "digits", "capitals", "changes", "distinct", "covered", "path")
 
 
+def _without_name(span: Column) -> Column:
+    """A match of ``CANDIDATE`` as its value alone, with the name it is assigned to as the last word before it.
+
+    ``label`` is 1 for assigned values, 0 for others, and NULL for assigned ones
+    that may as well be words of a sentence or names in a program.
+    """
+
+    def split(lead: Column) -> Column:
+        value = F.substr(span["value"], F.char_length(lead) + 1)
+        name = F.element_at(F.split(F.regexp_extract(F.lower(lead), f"^{RUN}+", 0), "[+/.]"), -1)
+        literal = F.when(value.rlike(r"\s"), F.contains(lead, F.lit("="))).otherwise(
+            value.rlike("[0-9]") | lead.rlike("[='\"`]$")
+        )
+        assigned = lead != ""
+        before = F.when(assigned, F.concat(span["before"], F.array(name))).otherwise(span["before"])
+        return F.struct(
+            (span["start"] + F.char_length(lead)).alias("start"),
+            span["end"].alias("end"),
+            value.alias("value"),
+            before.alias("before"),
+            span["after"].alias("after"),
+            F.when(~assigned, 0).when(literal, 1).alias("label"),
+        )
+
+    return let(F.regexp_extract(span["value"], rf"^{RUN}++{ASSIGNS}(?=.)", 0), split)
+
+
 def find_candidates(docs: DataFrame) -> DataFrame:
     """One row per candidate: ``doc_id``, ``start`` and ``end`` in code points, ``value``, and its features.
 
-    NULL and empty texts have none; candidates of repeated rows repeat.
+    ``text_hash`` tells apart texts of one id. NULL and empty texts have no
+    candidates; those of repeated rows repeat.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    spans = F.when(text.rlike(r"[A-Za-z0-9+/_=.-]{16}"), find_spans(text, CANDIDATE, n_before=3)).otherwise(no_spans())
-    mixed = lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]")
+    likely = text.rlike(rf"{RUN}{{16}}") | text.rlike(rf"{NAME}[\\'\"\]]{{0,3}}+\s*+[:=]")
+    spans = F.transform(F.when(likely, find_spans(text, CANDIDATE, n_before=3)).otherwise(no_spans()), _without_name)
+    fits = lambda s: ~s["label"].eqNullSafe(0) | (s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]"))
     value = F.col("value")
     length = F.char_length("value")
     share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / length
     words = F.filter(F.split(F.lower(value), "[^a-z]+"), lambda w: w.isin(*ORDINARY))
     return (
-        docs.select("doc_id", F.explode(F.filter(spans, mixed)).alias("s"))
-        .select("doc_id", "s.*")
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(F.filter(spans, fits)).alias("s"))
+        .select("doc_id", "text_hash", "s.*")
         .select(
             "doc_id",
+            "text_hash",
             "start",
             "end",
             "value",
+            "label",
             F.concat("before", F.array("after")).alias("near"),
             length.cast("double").alias("n_chars"),
             share("[0-9]").alias("digits"),
@@ -76,8 +128,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
 
 def label_by_assignment(candidates: DataFrame) -> DataFrame:
     """Labelled findings for corpora that nobody has reviewed: what texts assign to a credential's name is one."""
-    cue = F.array_join(F.slice("near", 1, F.size("near") - 1), " ")
-    return candidates.withColumn("is_secret", cue.rlike(ASSIGNED + r"\s*['\"]?$").cast("int"))
+    return candidates.withColumn("is_secret", F.col("label"))
 
 
 def fit_forest(findings: DataFrame, rows: int = FITTED_ROWS, seed: int = 7) -> PipelineModel | None:
@@ -102,37 +153,74 @@ def fit_forest(findings: DataFrame, rows: int = FITTED_ROWS, seed: int = 7) -> P
     ).fit(chosen)
 
 
+def _judged(docs: DataFrame, findings: DataFrame | None) -> DataFrame:
+    """All candidates with their ``probability`` and verdict; see ``scan``."""
+    candidates = written(label_by_assignment(find_candidates(docs)), "candidates")
+    model = fit_forest(candidates if findings is None else findings)
+    columns = ["doc_id", "text_hash", "start", "end", "value"]
+    assigned = F.col("label").eqNullSafe(1)
+    if model is None:
+        probability = F.coalesce(F.col("label").cast("double"), F.lit(0.5))
+        return candidates.select(*columns, probability.alias("probability"), assigned.alias("is_secret"))
+    scored = model.transform(candidates.drop("is_secret")).withColumn("probability", vector_to_array("probability")[1])
+    likely = F.col("probability") > 0.5
+    return scored.select(*columns, "probability", (likely | assigned if findings is None else likely).alias("is_secret"))
+
+
 def scan(docs: DataFrame, findings: DataFrame | None = None) -> DataFrame:
     """Every candidate in ``docs`` with its ``probability`` and whether it ``is_secret``.
 
     Without labelled ``findings`` the forest learns from assignments in the
-    documents themselves. If these hold only one class, candidates keep the
-    labels that the assignments give, as probability 0 or 1.
+    documents themselves. What these show to be credentials stays one then, and
+    the forest judges the others. If they hold only one class, candidates keep
+    their labels, as probability 0 or 1, or 0.5 where they have none.
     """
-    candidates = written(label_by_assignment(find_candidates(docs)), "candidates")
-    model = fit_forest(candidates if findings is None else findings)
-    columns = ["doc_id", "start", "end", "value"]
-    if model is None:
-        return candidates.select(
-            *columns, F.col("is_secret").cast("double").alias("probability"), (F.col("is_secret") == 1).alias("is_secret")
+    return _judged(docs, findings).drop("text_hash")
+
+
+def _cleaned(text: Column, secrets: Column) -> Column:
+    """``text`` with a mark at each place in ``secrets``, and where their values stand again.
+
+    Only values with a letter and a digit are looked for again, short ones as
+    whole words: others may be ordinary words or numbers elsewhere.
+    """
+    mixed = lambda v: v.rlike("[0-9]") & v.rlike("[A-Za-z]")
+    # Longer values first, as one may hold another.
+    values = F.array_sort(
+        F.array_distinct(F.filter(F.transform(secrets, lambda s: s["value"]), mixed)),
+        lambda a, b: F.char_length(b) - F.char_length(a),
+    )
+    quoted = lambda v: F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(v, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
+
+    def clean(part: Column, values: Column) -> Column:
+        again = lambda t, v: F.when(F.char_length(v) >= 16, F.replace(t, v, F.lit(SECRET))).otherwise(
+            F.regexp_replace(t, quoted(v), F.lit(SECRET))
         )
-    scored = model.transform(candidates.drop("is_secret")).withColumn("probability", vector_to_array("probability")[1])
-    return scored.select(*columns, "probability", (F.col("probability") > 0.5).alias("is_secret"))
+        return F.aggregate(values, part, again)
+
+    def fold(values: Column) -> Column:
+        between = lambda start, end: clean(F.substr(text, (start + 1).cast("int"), (end - start).cast("int")), values)
+        first = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
+        add = lambda done, s: F.struct(
+            s["end"].alias("at"), F.array_append(done["parts"], between(done["at"], s["start"])).alias("parts")
+        )
+        rest = lambda done: F.array_append(done["parts"], between(done["at"], F.char_length(text).cast("bigint")))
+        return F.array_join(F.aggregate(F.array_sort(secrets), first, add, rest), SECRET)
+
+    return let(values, fold)
 
 
 def redact(docs: DataFrame, findings: DataFrame | None = None) -> DataFrame:
-    """``docs`` with ``[secret]`` in place of every credential found in the text of the same id; all rows stay."""
+    """``docs`` with ``[secret]`` in place of every credential found in them; all rows stay."""
     secrets = (
-        scan(docs, findings)
+        _judged(docs, findings)
         .filter("is_secret")
-        .groupBy(F.col("doc_id").alias("_doc_id"))
-        .agg(F.collect_set("value").alias("_values"))
+        .groupBy(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
+        .agg(F.collect_set(F.struct("start", "end", "value")).alias("_secrets"))
     )
-    # Longer values first, as one may hold another.
-    ordered = F.array_sort("_values", lambda a, b: F.char_length(b) - F.char_length(a))
-    clean: Column = let(ordered, lambda v: F.aggregate(v, F.col("text"), lambda t, x: F.replace(t, x, F.lit(SECRET))))
-    joined = docs.join(secrets, docs["doc_id"] == secrets["_doc_id"], "left")
-    return joined.withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(clean)).select(docs.columns)
+    same = (docs["doc_id"] == secrets["_doc_id"]) & (F.xxhash64(docs["text"]) == secrets["_text_hash"])
+    clean = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(_cleaned(F.col("text"), F.col("_secrets")))
+    return docs.join(secrets, same, "left").withColumn("text", clean).select(docs.columns)
 
 
 def secrets_in_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

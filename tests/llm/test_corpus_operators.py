@@ -165,6 +165,23 @@ def test_secrets_are_replaced_and_other_strings_stay(spark):
     assert all(found[i] == t for i, t in rows if i >= 100)
 
 
+def test_assigned_credentials_of_any_form_are_replaced(spark):
+    # Invented credentials; "{}" is where each one stands.
+    key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
+    lines = [
+        ("export API_KEY={}", key),
+        ("see https://example.com/get?api_key={}&user=bob ok", key),
+        ('password = "{}" and again {}.', "Tr0ub4dor3"),
+        ("DB_PASSWORD={}; next", "p!ss#w0rd,x&z"),
+        ("pwd={} and a cat", "a"),
+        ('long_session_token_name_1="{}"', key),
+    ]
+    rows = [(i, line.replace("{}", value)) for i, (line, value) in enumerate(lines)]
+    clean = secret_scan.redact(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    found = {r.doc_id: r.text for r in clean.collect()}
+    assert found == {i: line.replace("{}", secret_scan.SECRET) for i, (line, _) in enumerate(lines)}
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.filter(F.lit(False))
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
