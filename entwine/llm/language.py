@@ -114,6 +114,18 @@ def predict(docs: DataFrame, profiles: list[tuple[str, list[int]]], size: int =
     return docs.mapInArrow(run, f"{schema}, lang_pred string, score double")
 
 
+def score_limits(scored: DataFrame, lang_col: str = "lang") -> DataFrame:
+    """``lang`` and ``least``, the score below which a text is not taken for one in that language.
+
+    ``scored`` comes from ``predict``. The limit is half of what all but a
+    hundredth of the texts labelled with the language score, so that it lies
+    below those of ordinary texts.
+    """
+    labelled = scored.filter(F.col(lang_col).isNotNull() & (F.col("lang_pred") != UNKNOWN))
+    low = F.percentile_approx("score", 0.01, 10_000) / 2
+    return labelled.groupBy(F.col(lang_col).alias("lang")).agg(low.alias("least"))
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the third of all documents that no profile learns from, chosen by a checksum of the id."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from entwine.llm import (
     host_quality,
     language,
@@ -135,6 +136,20 @@ def test_language_of_held_out_texts(spark):
     assert any(r.held_out for r in found)
 
 
+def test_known_languages_stay_whatever_the_size_of_their_script(spark):
+    rnd = random.Random(5)
+    # Made-up texts: short ones from a script of 3,000 characters, and words of a small alphabet.
+    signs = [chr(0x4E00 + i) for i in range(3000)]
+    weights = [1 / (i + 20) for i in range(3000)]
+    rows = [(i, "".join(rnd.choices(signs, weights, k=60)), "zh") for i in range(150)]
+    rows += [(200 + i, " ".join(rnd.choices(["the", "thing", "with", "other"], k=30)), "en") for i in range(150)]
+    rows += [(1000, "это другой язык и другие буквы", None), (1001, "12 %", "en"), (1002, None, "zh")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i, _, _ in rows if i < 1000]
+
+
 def test_repeated_words_and_lines(docs, texts):
     for r in host_quality.judge_documents(docs).collect():
         words = WORDS.findall(texts[r.doc_id] or "")
