@@ -3,9 +3,10 @@
 E-mail and IP addresses, card and phone numbers are found by their formats.
 They are the seeds of a search for identifiers of no known format: the words
 before a seed form a lexical pattern, and patterns and the identifiers they
-introduce form a graph. Scores pass along it a few times: a pattern is as
-good as the known identifiers it introduces, and an identifier as good as the
-patterns that introduce it. What good patterns introduce counts as found.
+introduce form a graph. Every token with a digit may be an identifier. Scores
+pass along the graph a few times: a pattern is good if known identifiers follow
+it and ordinary words do not, and an identifier is as good as the patterns that
+introduce it. What good patterns introduce counts as found.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entwine.llm.scratch import written
-from entwine.llm.spans import find_spans, no_spans
+from entwine.llm.spans import BLANK, find_spans, let, no_spans
+from entwine.operators.joins import broadcast_if_small
 
 #: Patterns by kind, in the order in which spans of one start are listed. A match starts at the start of its run of
 #: characters or where the last match ended; saying so keeps long runs from being searched again at each character.
@@ -22,11 +24,18 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
+#: Tokens with a digit: groups of an account number, long numbers with blanks, and letters and digits joined by signs.
+ID = (
+    r"(?<![\p{L}\p{N}])(?<![\p{L}\p{N}][._/:-])(?:[A-Z]{2}[0-9]{2}(?:\x20[A-Z0-9]{4}(?![\p{L}\p{N}]))++(?:\x20[0-9]{1,3}(?![\p{L}\p{N}]))?+"
+    r"|(?=[0-9](?:[\x20-]?[0-9]){6})[0-9](?:[\x20-]?[0-9])++(?![\p{L}\p{N}]|[._/:-][\p{L}\p{N}])"
+    r"|(?:\p{L}++|[._/:-](?=\p{L}|\p{N}))*+\p{N}(?:[\p{L}\p{N}]++|[._/:-](?=[\p{L}\p{N}]))*+)"
+)
 KINDS = ("email", "ip", "card", "phone", "id")
-#: Digits that an identifier of no known format has at least.
-ID_DIGITS = 7
+#: Digits that a number has at least to be looked at as a card's.
+CARD_DIGITS = 14
 ROUNDS = 3
-#: A pattern counts from so many different known identifiers on, and with this share of what it introduces.
+#: A pattern counts from so many different known identifiers on, and with this share of them among
+#: what follows it. Identifiers that nothing is known about yet count neither way.
 MIN_SEEDS = 10
 MIN_SCORE = 0.9
 
@@ -50,20 +59,21 @@ def _low_parts(value: Column) -> Column:
 
 
 def _spans(text: Column) -> dict[str, Column]:
-    """Spans of each kind; ``id`` are runs of digits. The quick tests before each search skip most texts."""
-    found = lambda quick, pattern: F.when(quick, find_spans(text, pattern)).otherwise(no_spans())
-    numbers = found(text.rlike(r"[0-9](?:[\x20-]?[0-9]){%d}" % (ID_DIGITS - 1)), CARD)
+    """Spans of each kind; ``id`` are all tokens with a digit. The quick tests before each search skip most texts."""
+    found = lambda quick, pattern: F.when(quick, find_spans(text, pattern, over_matches=True)).otherwise(no_spans())
+    numbers = found(text.rlike(r"[0-9](?:[\x20-]?[0-9]){%d}" % (CARD_DIGITS - 1)), CARD)
     length = lambda s: F.length(_digits(s["value"]))
     return {
         "email": found(F.contains(text, F.lit("@")), EMAIL),
         "ip": F.filter(found(text.rlike(r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]"), IP), lambda s: _low_parts(s["value"])),
         "phone": F.filter(found(F.contains(text, F.lit("+")), PHONE), lambda s: length(s).between(10, 15)),
-        "number": F.filter(numbers, lambda s: length(s) >= ID_DIGITS),
+        "card": F.filter(numbers, lambda s: length(s).between(CARD_DIGITS, 19) & _passes_luhn(s["value"])),
+        "id": found(text.rlike(r"\p{N}"), ID),
     }
 
 
 def find_formats(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``spans`` of known formats and ``others``, further runs of digits.
+    """One row per document: ``doc_id``, ``spans`` of known formats and ``others``, further tokens with a digit.
 
     A span has ``start``, ``kind`` (its place in ``KINDS``), ``end``, the
     ``cue`` (two words before it) and a hash of its value. NULL texts have none.
@@ -81,32 +91,46 @@ def find_formats(docs: DataFrame) -> DataFrame:
         )
         return F.transform(spans, one)
 
-    is_card = lambda s: F.length(_digits(s["value"])).between(14, 19) & _passes_luhn(s["value"])
     base = F.concat(
         tagged(F.col("email"), "email"),
         tagged(F.col("ip"), "ip"),
-        tagged(F.filter("number", is_card), "card"),
+        tagged(F.col("card"), "card"),
         tagged(F.col("phone"), "phone"),
     )
     return found.select(
-        "doc_id", "row", F.sort_array(base).alias("spans"), tagged(F.filter("number", lambda s: ~is_card(s)), "id").alias("others")
+        "doc_id", "row", F.sort_array(base).alias("spans"), tagged(F.col("id"), "id").alias("others")
     ).withColumn(
         "others",
         F.filter("others", lambda o: ~F.exists("spans", lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"]))),
     )
 
 
+def _ordinary_words(docs: DataFrame, cues: DataFrame) -> DataFrame:
+    """How many different words without a digit follow each of the ``cues``, as ``ordinary``."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(f"[^{BLANK}]+"), F.lit(0))
+    follows = lambda w: F.transform(
+        w,
+        lambda x, i: F.struct(
+            F.concat_ws(" ", F.get(w, i - 1), x).alias("cue"), F.coalesce(F.get(w, i + 1), F.lit("0")).alias("next")
+        ),
+    )
+    pairs = docs.select(F.explode(let(words, follows)).alias("p")).select("p.*").filter(~F.col("next").rlike(r"[\p{N}@]"))
+    return pairs.join(broadcast_if_small(cues), "cue", "left_semi").groupBy("cue").agg(F.countDistinct("next").alias("ordinary"))
+
+
 def score_patterns(links: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Good cues: those whose identifiers are known ones, or are introduced by other good cues.
+    """Good cues: those followed by known identifiers, or by ones that other good cues introduce, and by few words.
 
     ``links`` has one row per distinct ``cue`` and ``value``, with ``seed`` for
-    identifiers of a known format. Each round sums over the rows of a cue or of
+    identifiers of a known format and the number of ``ordinary`` words after the
+    cue. Values without a score yet do not count. Each round sums over the rows of a cue or of
     a value, which Spark combines before it moves them.
     """
-    scored = links.withColumn("value_score", F.col("seed").cast("double"))
+    scored = links.withColumn("value_score", F.when(F.col("seed"), 1.0))
     for _ in range(rounds):
         cues = scored.groupBy("cue").agg(
-            F.avg("value_score").alias("cue_score"), F.count_if(F.col("value_score") >= MIN_SCORE).alias("known")
+            (F.sum("value_score") / (F.count("value_score") + F.max("ordinary"))).alias("cue_score"),
+            F.count_if(F.col("value_score") >= MIN_SCORE).alias("known"),
         )
         cues = written(cues.filter((F.col("cue_score") >= MIN_SCORE) & (F.col("known") >= MIN_SEEDS)), "cues")
         values = links.join(cues, "cue").groupBy("value").agg(F.max("cue_score").alias("best"))
@@ -115,7 +139,8 @@ def score_patterns(links: DataFrame, rounds: int = ROUNDS) -> DataFrame:
                 "cue",
                 "value",
                 "seed",
-                F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("value_score"),
+                "ordinary",
+                F.when(F.col("seed"), 1.0).otherwise(F.col("best")).alias("value_score"),
             ),
             "scores",
         )
@@ -131,9 +156,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     found = written(find_formats(docs), "formats")
     every = found.select(F.explode(F.concat("spans", "others")).alias("s")).select("s.*").filter("cue != ''")
-    links = written(
-        every.groupBy("cue", "value").agg(F.bool_or(F.col("kind") < KINDS.index("id")).alias("seed")), "links"
+    pairs = written(
+        every.groupBy("cue", "value").agg(F.bool_or(F.col("kind") < KINDS.index("id")).alias("seed")), "pairs"
     )
+    # Cues with fewer identifiers cannot become good ones.
+    often = written(pairs.groupBy("cue").count().filter(F.col("count") >= MIN_SEEDS).select("cue"), "often")
+    ordinary = often.join(_ordinary_words(docs, often), "cue", "left").na.fill(0, ["ordinary"])
+    links = written(pairs.join(ordinary, "cue"), "links")
     cues = score_patterns(links).select("cue")
     new = (
         found.filter(F.size("others") > 0)

@@ -27,12 +27,13 @@ def no_spans() -> Column:
     return F.array().cast(_span_type())
 
 
-def find_spans(text: Column, pattern: str, n_before: int = 2) -> Column:
+def find_spans(text: Column, pattern: str, n_before: int = 2, over_matches: bool = False) -> Column:
     """All leftmost, non-overlapping matches of a pattern that never matches an empty string.
 
     An array of structs: ``start`` and ``end`` (code points, end exclusive),
     ``value``, ``before`` (up to ``n_before`` words to its left, lower case, the
-    nearest one last) and ``after`` (the word to its right). Splitting at the matches
+    nearest one last) and ``after`` (the word to its right). The words lie between
+    it and the next match, or ``over_matches`` before it. Splitting at the matches
     gives the texts between them, whose lengths add up to the places.
     """
     between = F.split(text, pattern, -1)
@@ -42,7 +43,8 @@ def find_spans(text: Column, pattern: str, n_before: int = 2) -> Column:
 
     def add(found: Column, x: Column) -> Column:
         start = found["at"] + length(x["gap"])
-        near = words(F.right(x["gap"], F.lit(NEAR)))
+        left = F.right(F.concat(found["left"], x["gap"]), F.lit(NEAR))
+        near = words(left)
         span = F.struct(
             start.alias("start"),
             (start + length(x["match"])).alias("end"),
@@ -50,7 +52,10 @@ def find_spans(text: Column, pattern: str, n_before: int = 2) -> Column:
             let(near, lambda w: F.slice(w, F.greatest(F.lit(1), F.size(w) - (n_before - 1)), n_before)).alias("before"),
             F.coalesce(F.get(words(F.left(x["next"], F.lit(NEAR))), F.lit(0)), F.lit("")).alias("after"),
         )
-        return F.struct((start + length(x["match"])).alias("at"), F.array_append(found["spans"], span).alias("spans"))
+        passed = F.right(F.concat(left, x["match"]), F.lit(NEAR)) if over_matches else F.lit("")
+        return F.struct(
+            (start + length(x["match"])).alias("at"), F.array_append(found["spans"], span).alias("spans"), passed.alias("left")
+        )
 
     def fold(gaps: Column) -> Column:
         parts = F.zip_with(
@@ -58,7 +63,7 @@ def find_spans(text: Column, pattern: str, n_before: int = 2) -> Column:
             F.slice(gaps, 2, F.size(gaps)),
             lambda a, n: F.struct(a["gap"].alias("gap"), a["match"].alias("match"), n.alias("next")),
         )
-        start = F.struct(F.lit(0).cast("bigint").alias("at"), no_spans().alias("spans"))
+        start = F.struct(F.lit(0).cast("bigint").alias("at"), no_spans().alias("spans"), F.lit("").alias("left"))
         return F.aggregate(F.filter(parts, lambda x: x["match"].isNotNull()), start, add)["spans"]
 
     return let(between, fold)

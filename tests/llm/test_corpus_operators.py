@@ -168,6 +168,20 @@ def test_personal_data_and_identifiers_after_good_cues(spark, docs, texts):
     assert found.filter("doc_id = 99").first().spans == "id:16:24"
 
 
+def test_identifiers_with_letters_after_cues_that_mostly_introduce_new_ones(spark):
+    # Invented numbers: a few phone numbers teach the cue, and more identifiers of no known format follow it.
+    new = [f"AB{i}C{7 * i}" for i in range(40)] + ["DE89 3704 0044 0532 0130 00", "12345678Z", "X-77/4"]
+    rows = [(i, f"my contact id: +1 301 555 {1000 + i} now") for i in range(12)]
+    rows += [(100 + i, f"see 2 my contact id: {x} now") for i, x in enumerate(new)]
+    # Known identifiers stand after these words too, but ordinary words mostly do.
+    rows += [(200 + i, f"part of the +1 301 555 {2000 + i} and of the w{chr(97 + i)} now") for i in range(12)]
+    rows += [(300, "one of the 15 now")]
+    found = personal_data.personal_data_report(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    spans = {r.doc_id: r.spans for r in found.collect()}
+    assert [spans[100 + i] for i in range(len(new))] == [f"id:21:{21 + len(x)}" for x in new]
+    assert spans[300] == ""
+
+
 def test_secrets_are_replaced_and_other_strings_stay(spark):
     rnd = random.Random(4)
     # Invented credentials and file names.
