@@ -135,7 +135,7 @@ def _longs(arrays: list[np.ndarray]) -> pa.ListArray:
 
 
 def index_sets(docs: DataFrame, width: int = WIDTH) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``set_id`` (equal for equal sets; NULL if empty) of each document."""
+    """``doc_id``, ``text_hash``, ``n_shingles`` and ``set_id`` (equal for equal sets; NULL if empty) of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,12 +143,12 @@ def index_sets(docs: DataFrame, width: int = WIDTH) -> DataFrame:
                 sets = shingle_sets(part.column("text"), width)
                 counts = pa.array([len(s) for s in sets], pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), counts, pa.array(map(_set_id, sets), pa.int64())],
-                    ["doc_id", "n_shingles", "set_id"],
+                    [part.column("doc_id"), part.column("text_hash"), counts, pa.array(map(_set_id, sets), pa.int64())],
+                    ["doc_id", "text_hash", "n_shingles", "set_id"],
                 )
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return rows.mapInArrow(run, "doc_id bigint, n_shingles bigint, set_id bigint")
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text")
+    return rows.mapInArrow(run, "doc_id bigint, text_hash bigint, n_shingles bigint, set_id bigint")
 
 
 def _set_id(elements: np.ndarray) -> int | None:
@@ -186,7 +186,8 @@ def _points(sets: list[np.ndarray]) -> pa.Array:
 def _of_sets(texts: DataFrame, ids: DataFrame, width: int, name: str) -> DataFrame:
     """``set_id`` and either the ``point`` or the ``elements`` of each wanted set, from one document that has it.
 
-    ``texts`` has ``doc_id``, ``text``; ``ids`` has ``doc_id`` and ``set_id``.
+    ``texts`` has ``doc_id``, ``text``; ``ids`` has ``doc_id``, ``text_hash`` and ``set_id``. Ids may be NULL or stand
+    for several texts, so the hash tells which text is meant.
     """
     make, kind = {"point": (_points, "binary"), "elements": (_longs, "array<bigint>")}[name]
 
@@ -196,7 +197,9 @@ def _of_sets(texts: DataFrame, ids: DataFrame, width: int, name: str) -> DataFra
                 new = make(shingle_sets(part.column("text"), width))
                 yield pa.RecordBatch.from_arrays([part.column("set_id"), new], ["set_id", name])
 
-    rows = texts.join(broadcast_if_small(ids), "doc_id").select("set_id", "text")
+    ids = ids.select("set_id", F.col("doc_id").alias("_doc_id"), "text_hash")
+    same = texts["doc_id"].eqNullSafe(ids["_doc_id"]) & (F.xxhash64(texts["text"]) == ids["text_hash"])
+    rows = texts.join(broadcast_if_small(ids), same).select("set_id", "text")
     return written(rows.mapInArrow(run, f"set_id bigint, {name} {kind}").dropDuplicates(["set_id"]), name)
 
 
@@ -290,7 +293,8 @@ def join_similar(docs: DataFrame, similar: int = SIMILAR, width: int = WIDTH) ->
     shared = places.withColumn("low", F.min("set_id").over(whole)).withColumn("high", F.max("set_id").over(whole))
     members = written(shared.filter("low != high").select("leaf", "set_id").distinct(), "members")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    first = index.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    first = index.groupBy("set_id").agg(F.min(place).alias("place")).select("set_id", "place.doc_id", "place.text_hash")
     first = written(first.join(members.select("set_id").distinct(), "set_id"), "first")
     points = _of_sets(texts, first, width, "point")
 

@@ -112,6 +112,18 @@ def test_shingle_join_finds_all_links(docs, texts, similar, width):
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_near_copies_without_or_with_repeated_ids(spark):
+    words = [f"w{i}" for i in range(200)]
+    # Made-up rows: two near copies without an id, and two that share their ids with other texts.
+    copy = lambda start, last: " ".join([*(f"{start}{w}" for w in words), last])
+    rows = [(None, copy("a", "x")), (None, copy("a", "y")), (1, copy("b", "x")), (1, "other"), (2, copy("b", "y")), (2, "more")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {(r.doc_id, r.n_shingles, r.component_id) for r in shingle_join.join_similar(docs).collect()}
+    assert (2, 199, 1) in found
+    kept = {r.text for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()}
+    assert len(kept) == 4 and {"other", "more", copy("b", "x")} < kept
+
+
 def test_vectors_link_by_cosine_within_their_label(spark):
     rnd = random.Random(2)
     center = [rnd.gauss(0, 1) for _ in range(32)]
