@@ -218,7 +218,7 @@ def redact(docs: DataFrame, findings: DataFrame | None = None) -> DataFrame:
         .groupBy(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
         .agg(F.collect_set(F.struct("start", "end", "value")).alias("_secrets"))
     )
-    same = (docs["doc_id"] == secrets["_doc_id"]) & (F.xxhash64(docs["text"]) == secrets["_text_hash"])
+    same = docs["doc_id"].eqNullSafe(secrets["_doc_id"]) & (F.xxhash64(docs["text"]) == secrets["_text_hash"])
     clean = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(_cleaned(F.col("text"), F.col("_secrets")))
     return docs.join(secrets, same, "left").withColumn("text", clean).select(docs.columns)
 

@@ -217,10 +217,10 @@ def test_assigned_credentials_of_any_form_are_replaced(spark):
         ("pwd={} and a cat", "a"),
         ('long_session_token_name_1="{}"', key),
     ]
-    rows = [(i, line.replace("{}", value)) for i, (line, value) in enumerate(lines)]
+    rows = [(i or None, line.replace("{}", value)) for i, (line, value) in enumerate(lines)]
     clean = secret_scan.redact(spark.createDataFrame(rows, "doc_id bigint, text string"))
     found = {r.doc_id: r.text for r in clean.collect()}
-    assert found == {i: line.replace("{}", secret_scan.SECRET) for i, (line, _) in enumerate(lines)}
+    assert found == {i or None: line.replace("{}", secret_scan.SECRET) for i, (line, _) in enumerate(lines)}
 
 
 def test_empty_tables(spark, docs, tmp_path):
