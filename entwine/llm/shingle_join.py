@@ -172,6 +172,17 @@ def _regions(docs: DataFrame, common: list[int], similar: int, width: int) -> Da
     return docs.select("text").mapInArrow(run, "set_id bigint, leaf bigint")
 
 
+def _shared_places(places: DataFrame) -> DataFrame:
+    """The places (``set_id``, ``leaf``) of sets that share a region with another set, each once.
+
+    Equal sets are merged first, so that many copies of a text do not meet in the task of a region.
+    """
+    whole = Window.partitionBy("leaf")
+    once = places.select("leaf", "set_id").distinct()
+    shared = once.withColumn("low", F.min("set_id").over(whole)).withColumn("high", F.max("set_id").over(whole))
+    return shared.filter("low != high").select("leaf", "set_id")
+
+
 def _passes(shared, sizes, similar: int):
     """Whether two sets with so many shared elements and these sizes, summed, are similar."""
     return (100 + similar) * shared >= similar * sizes
@@ -288,10 +299,7 @@ def join_similar(docs: DataFrame, similar: int = SIMILAR, width: int = WIDTH) ->
     counts = _regions(docs, [], similar, width).groupBy("leaf").agg(F.count(F.lit(1)).alias("n"))
     common = counts.filter(F.col("n") > COMMON).orderBy(F.desc("n"), "leaf").limit(MOST_COMMON).select("leaf")
     places = _regions(docs, [r[0] for r in common.collect()], similar, width)
-    # Only sets that share a region with another set go on.
-    whole = Window.partitionBy("leaf")
-    shared = places.withColumn("low", F.min("set_id").over(whole)).withColumn("high", F.max("set_id").over(whole))
-    members = written(shared.filter("low != high").select("leaf", "set_id").distinct(), "members")
+    members = written(_shared_places(places), "members")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     first = index.groupBy("set_id").agg(F.min(place).alias("place")).select("set_id", "place.doc_id", "place.text_hash")

@@ -124,6 +124,14 @@ def test_near_copies_without_or_with_repeated_ids(spark):
     assert len(kept) == 4 and {"other", "more", copy("b", "x")} < kept
 
 
+def test_copies_are_merged_before_regions_are_gathered(spark):
+    places = spark.createDataFrame([(1, 7)] * 50 + [(2, 7), (3, 8), (3, 8)], "set_id bigint, leaf bigint")
+    shared = shingle_join._shared_places(places)
+    assert sorted(map(tuple, shared.collect())) == [(7, 1), (7, 2)]
+    plan = shared._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan[plan.index("Window") :]
+
+
 def test_vectors_link_by_cosine_within_their_label(spark):
     rnd = random.Random(2)
     center = [rnd.gauss(0, 1) for _ in range(32)]
