@@ -93,7 +93,10 @@ def weights(counts: DataFrame, vocab: Vocabulary) -> DataFrame:
     """
     known = counts.join(broadcast_if_small(vocab.table), "term")
     raw = known.withColumn("_w", F.col("n") * F.col("idf"))
-    norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy("doc_id")))
+    # In the order of terms, so that equal texts get equal weights to the last digit.
+    of_doc = Window.partitionBy("doc_id").orderBy("term")
+    of_doc = of_doc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(of_doc))
     return raw.select("doc_id", "term", "term_index", (F.col("_w") / norm).alias("weight"))
 
 
