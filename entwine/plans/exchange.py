@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entwine.functions.columns import col
-from entwine.sources.csv import read_csv, write_csv
+from entwine.plans.cleaning import run_clean_companies, run_clean_faculty
+from entwine.sources.csv import read_csv, read_export, write_csv, write_export
 from entwine.sources.tables import read_table
 from entwine.storage import job_dir
 
@@ -19,11 +20,10 @@ def csv_read_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_semicolon_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exchange company ids, names and descriptions through ';'-separated text; types found from values."""
+    """Exchange company ids, names and descriptions through ';'-separated text."""
     path = f"{job_dir(spark, 'company_texts_csv', data_dir)}/texts"
     write_csv(read_table(spark, data_dir, "companies").select("company_id", "name", "description"), path, sep=";", mode="overwrite")
-    back = read_csv(spark, path, sep=";", infer=True)
-    return back.select(F.col("company_id").cast("bigint"), F.col("name").cast("string"), F.col("description").cast("string"))
+    return read_csv(spark, path, sep=";", schema="company_id bigint, name string, description string")
 
 
 def guess_types(text: DataFrame) -> DataFrame:
@@ -57,3 +57,19 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{job_dir(spark, 'companies_csv_types', data_dir)}/companies"
     write_csv(read_table(spark, data_dir, "companies"), path, mode="overwrite")
     return guess_types(read_csv(spark, path))
+
+
+def clean_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean both lists from comma-separated exports in which missing cells are marked; returns the cleaned feed.
+
+    Each export is parsed once and kept as a table, which profiling and cleaning then read.
+    """
+    folder = job_dir(spark, "csv_exports", data_dir)
+    raw = {}
+    for name in ("companies", "faculty"):
+        table = read_table(spark, data_dir, name)
+        write_export(table, f"{folder}/{name}_csv")
+        read_export(spark, f"{folder}/{name}_csv", table.schema).write.mode("overwrite").parquet(f"{folder}/{name}_read")
+        raw[name] = spark.read.schema(table.schema).parquet(f"{folder}/{name}_read")
+    run_clean_companies(spark, data_dir, f"{folder}/companies", raw["companies"])
+    return run_clean_faculty(spark, data_dir, f"{folder}/faculty", raw["faculty"]).cleaned

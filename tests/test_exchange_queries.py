@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
 
 from entwine.plans import exchange
 from entwine.plans.sqlfiles import read_sql
-from entwine.sources.csv import read_csv, write_csv
+from entwine.sources.csv import read_csv, read_export, write_csv, write_export
 from tests.oracle import assert_same, duck
 
 
-@pytest.mark.parametrize("name", ["csv_semicolon_texts", "csv_schema_inference"])
+@pytest.mark.parametrize("name", ["csv_semicolon_texts", "csv_schema_inference", "clean_csv_exports"])
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_matches_reference_sql(spark, name, folder, request):
     data_dir = request.getfixturevalue(folder)
@@ -57,3 +58,18 @@ def test_awkward_text_survives(spark, tmp_path):
         write_csv(df, path, sep=sep, mode="overwrite")
         back = {r.id: (r.name, r.text) for r in read_csv(spark, path, sep=sep, schema="id long, name string, text string").collect()}
         assert back == {1: ('say "hi"; ok', "line one\nline two"), 2: ("  padded  ", "café, naïve"), 3: (None, None), 4: (" ", "a;b")}
+
+
+def test_exports_keep_every_value(spark, tmp_path):
+    # made-up cells for the test: quotes, backslashes, all kinds of line breaks, padding, and look-alikes of the mark
+    texts = ['"', 'a "b", c\\', '\\"', "x\ny", "x\r\ny", "x\ry", "\n", " ", "  é 中 ", "na", " NA ", "NaN", "NA,", "#", ",", "1.50", "\t"]
+    numbers = [0.1, float("nan"), float("inf"), -1e-300, None]
+    time = dt.datetime(2020, 3, 29, 1, 30, 0, 123457)
+    rows = [(i, t, numbers[i % 5], time + dt.timedelta(days=i)) for i, t in enumerate(texts)]
+    rows += [(100, "NA", 1.0, time), (101, "", 1.0, None), (102, None, None, None), (102, None, None, None)]
+    df = spark.createDataFrame(rows, "id long, t string, x double, at timestamp")
+    write_export(df, str(tmp_path / "export"))
+    back = read_export(spark, str(tmp_path / "export"), df.schema)
+    expected = [(i, None if t in ("NA", "") else t, x, at) for i, t, x, at in rows]
+    assert sorted(map(repr, map(tuple, back.collect()))) == sorted(map(repr, expected))
+    assert any("NA" in r.value for r in spark.read.text(str(tmp_path / "export")).collect())
