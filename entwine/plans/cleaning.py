@@ -45,11 +45,17 @@ def clean_companies_frame(raw: DataFrame, keep_pre: bool = False) -> Imputed:
     return replace_missing(cast_int_text(raw, ["workers"]), COMPANY_FILLS, keep_pre=keep_pre)
 
 
-def clean_faculty_frame(raw: DataFrame, as_of_year: int = AS_OF_YEAR, keep_pre: bool = False) -> Imputed:
-    """Years to int; text to 'Unknown'; start year to its maximum; experience from the start year."""
+def clean_faculty_frame(
+    raw: DataFrame, as_of_year: int = AS_OF_YEAR, keep_pre: bool = False, start_year: int | None = None
+) -> Imputed:
+    """Years to int; text to 'Unknown'; start year to its maximum; experience from the start year.
+
+    Give ``start_year``, the maximum over all rows, to clean a part of them.
+    """
     return replace_missing(
         cast_int_text(raw, FACULTY_YEARS),
         FACULTY_FILLS,
+        numeric_fill="max" if start_year is None else start_year,
         derived={"years_experience": "start_year"},
         as_of_year=as_of_year,
         keep_pre=keep_pre,

@@ -11,8 +11,8 @@ from entwine.operators.current import latest_per_key
 from entwine.operators.joins import broadcast_if_small, pairs_by_key
 from entwine.operators.profile import audit_before_after, with_raw_copies
 from entwine.plans.cleaning import clean_faculty_frame
+from entwine.sources.keyed import KeyedTable, Version
 from entwine.sources.tables import read_table
-from entwine.sources.versioned import VersionedTable
 from entwine.storage import job_dir
 
 VERSION_ORDER = ["updated_at", "record_id"]
@@ -27,7 +27,12 @@ def current_profiles(faculty: DataFrame) -> DataFrame:
     return latest_per_key(faculty, "researcher_id", VERSION_ORDER, current_columns(faculty))
 
 
-def upsert_current(table: VersionedTable, feed: DataFrame, version: int | None = None) -> int:
+def current_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The current-profile table at a path: one row per researcher."""
+    return KeyedTable(spark, path, "researcher_id")
+
+
+def upsert_current(table: KeyedTable, feed: DataFrame, version: int | None = None) -> Version:
     """Merge a slice of the feed into the current-profile table; replays change nothing."""
     return table.merge(feed, current_profiles, version)
 
@@ -38,8 +43,8 @@ def upsert_faculty_current(spark: SparkSession, data_dir: str) -> DataFrame:
     Use ``upsert_current`` to merge a slice of the feed into what is there.
     """
     feed = read_table(spark, data_dir, "faculty")
-    table = VersionedTable(spark, job_dir(spark, "faculty_current", data_dir))
-    table.commit(current_profiles(feed))
+    table = current_table(spark, f"{job_dir(spark, 'faculty_current', data_dir)}/current")
+    table.replace(current_profiles(feed))
     return table.read()
 
 

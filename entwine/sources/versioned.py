@@ -1,15 +1,13 @@
-"""A keyed table kept as numbered, immutable versions on shared storage.
+"""A small table kept as numbered, complete versions on shared storage, such as a fitted model.
 
-Each merge writes a complete new version (copy-on-write) and then appends its
-number to a small commit log; readers open the newest logged version. A merge
-that fails part way leaves no log entry, so readers never see half a version,
-and redoing a merge with the same version number rewrites the same content.
+Each commit writes a whole new version and then appends its number to a small
+commit log; readers open the newest logged version. A commit that fails part way
+leaves no log entry, so readers never see half a version, and redoing one with
+the same version number rewrites the same content.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -48,22 +46,3 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
         self.spark.createDataFrame([(version,)], "version bigint").coalesce(1).write.mode("append").parquet(self._log)
         return version
-
-    def merge(
-        self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None
-    ) -> int:
-        """New version = ``combine(current ∪ batch)``; ``combine`` must be idempotent.
-
-        When ``version`` is given (a stream's batch number), the base is the
-        newest version below it, so replaying a batch reproduces its version.
-        """
-        base_version = self.latest_version()
-        if version is not None and base_version is not None and base_version >= version:
-            base_version = self._latest_below(version)
-        current = None if base_version is None else self.spark.read.parquet(f"{self.path}/v={base_version}")
-        merged = batch if current is None else current.unionByName(batch.select(*current.columns))
-        return self.commit(combine(merged), version)
-
-    def _latest_below(self, version: int) -> int | None:
-        row = self.spark.read.parquet(self._log).filter(F.col("version") < version).agg(F.max("version")).first()
-        return row[0]

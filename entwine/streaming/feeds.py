@@ -7,8 +7,8 @@ read again, and state (running counts, seen record ids) is restored. Sinks
 are exactly-once:
 
 * the Parquet file sink commits each batch in its own log;
-* ``foreachBatch`` sinks write per-batch versions keyed by the batch id, so a
-  replayed batch rewrites its own version instead of adding to it.
+* ``foreachBatch`` sinks write versions numbered by the batch id, so a replayed
+  batch rewrites its own version, or is left out, instead of adding to it.
 
 Each function runs the stream over everything available
 (``availableNow``), waits for it, and returns the resulting table.
@@ -24,8 +24,9 @@ from entwine.functions.missing import missing
 from entwine.operators import tfidf
 from entwine.operators.lloyd import assign_dense
 from entwine.operators.scaling import Scaler
+from entwine.operators.impute import cast_int_text
 from entwine.plans.cleaning import clean_faculty_frame
-from entwine.plans.researchers import current_profiles
+from entwine.plans.researchers import current_table, upsert_current
 from entwine.plans.segments import POINTS, lloyd_run, scaled_points, enrollee_scaler
 from entwine.plans.text import company_vocabulary
 from entwine.sources.tables import SCHEMAS, table_path
@@ -89,33 +90,41 @@ def stream_dedup_faculty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upsert_faculty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current-profile table kept up to date as feed rows stream in."""
+    """The current-profile table kept up to date as feed rows stream in.
+
+    A batch rewrites only the hash buckets that hold its researchers.
+    """
     base = job_dir(spark, "stream_upsert_faculty", data_dir)
-    table = VersionedTable(spark, f"{base}/current")
+    table = current_table(spark, f"{base}/profiles")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, current_profiles, version=batch_id)
+        upsert_current(table, batch, batch_id)
 
-    _run(read_stream(spark, data_dir, "faculty").writeStream.foreachBatch(merge), f"{base}/checkpoint")
+    _run(read_stream(spark, data_dir, "faculty").writeStream.foreachBatch(merge), f"{base}/progress")
     return table.read()
 
 
 def stream_clean_current_faculty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A cleaned current-profile table, rebuilt from the merged current rows after every batch.
+    """A cleaned current-profile table, kept beside the raw one with the same buckets.
 
-    Fills that depend on a maximum are recomputed from all current rows each
-    time, so rows filled earlier are corrected when the maximum changes.
+    Only the buckets that a batch touched are cleaned again, unless the latest
+    start year of all current rows has changed: rows filled with it are then
+    corrected everywhere.
     """
     base = job_dir(spark, "stream_clean_current_faculty", data_dir)
-    raw = VersionedTable(spark, f"{base}/current")
-    cleaned = VersionedTable(spark, f"{base}/cleaned")
+    raw = current_table(spark, f"{base}/profiles")
+    cleaned = current_table(spark, f"{base}/cleaned_profiles")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        version = raw.merge(batch, current_profiles, version=batch_id)
-        current = spark.read.parquet(f"{raw.path}/v={version}")
-        cleaned.commit(clean_faculty_frame(current).df, version=batch_id)
-
-    _run(read_stream(spark, data_dir, "faculty").writeStream.foreachBatch(merge), f"{base}/checkpoint")
+        current = upsert_current(raw, batch, batch_id)
+        latest = cast_int_text(raw.read().select("start_year"), ["start_year"]).agg(F.max("start_year")).first()[0]
+        before = cleaned.latest()
+        same = before is not None and before.note == str(latest) and len(before.buckets) == len(current.buckets)
+        buckets = current.changed if same else None
+        part = clean_faculty_frame(raw.read(buckets), start_year=latest).df
+        cleaned.replace(part, batch_id, buckets, len(current.buckets), note=str(latest))
+
+    _run(read_stream(spark, data_dir, "faculty").writeStream.foreachBatch(merge), f"{base}/progress")
     return cleaned.read()
 
 

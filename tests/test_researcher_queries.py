@@ -30,13 +30,12 @@ def test_matches_reference_sql(spark, name, folder, request):
 
 def test_upsert_twice_and_in_slices_gives_same_table(spark, odd, tmp_path):
     from entwine.sources.tables import read_table
-    from entwine.sources.versioned import VersionedTable
 
     feed = read_table(spark, odd, "faculty")
-    whole = VersionedTable(spark, str(tmp_path / "whole"))
+    whole = researchers.current_table(spark, str(tmp_path / "whole"))
     researchers.upsert_current(whole, feed)
     researchers.upsert_current(whole, feed)
-    sliced = VersionedTable(spark, str(tmp_path / "sliced"))
+    sliced = researchers.current_table(spark, str(tmp_path / "sliced"))
     # newest arrivals first, so late older versions must not win
     for i, part in enumerate([feed.filter(F.col("record_id") % 3 == r) for r in (2, 0, 1)]):
         researchers.upsert_current(sliced, part, version=i)
