@@ -1,22 +1,20 @@
 """Contiguous row numbers in a global order, without moving every row to one task.
 
 A window with no partition sends the whole table through one task. Instead,
-the rows are range-partitioned and sorted, the result is checkpointed so its
-partitions are fixed, each partition's size is counted (one small row per
-partition), and every row's number is its partition's offset plus its
-position inside the partition, read from ``monotonically_increasing_id``
-(partition number in the upper 31 bits, position in the lower 33).
+the rows are range-partitioned, sorted and written once, each with its partition
+(upper 31 bits of ``monotonically_increasing_id``) and its place in it (lower 33
+bits). A count per partition then gives the partitions' offsets, and a row's
+number is its offset plus its place.
 """
 
 from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entwine.storage import materialise
+from entwine.storage import stored
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -25,24 +23,11 @@ def with_row_index(df: DataFrame, order: list[Column], name: str = "index", star
     """Add ``name``: ``start``, ``start + 1``, ... following ``order`` (ties in any order).
 
     ``order`` should make rows distinct unless tied rows are interchangeable.
-    Uses ``DataFrame.checkpoint``, so the session needs a checkpoint folder.
+    Keeps one copy of the sorted rows in the shared folder.
     """
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    fixed = materialise(source.orderBy(*order))
-    source.unpersist()
-    tagged = fixed.withColumn("_mid", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("_mid"), 33)
-    sizes = sorted(
-        (r["_p"], r["_n"])
-        for r in tagged.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n")).collect()
-    )
-    offsets = [0, *accumulate(n for _, n in sizes)][:-1]
-    if sizes:
-        offset_map = F.create_map(
-            *[x for (p, _), off in zip(sizes, offsets) for x in (F.lit(p), F.lit(off + start))]
-        )
-        offset = F.element_at(offset_map, part)
-    else:
-        offset = F.lit(start)
-    local = F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))
-    return tagged.withColumn(name, (offset + local).cast("bigint")).drop("_mid")
+    placed = stored(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
+    part = F.shiftright("_mid", 33).cast("int")
+    sizes = {r["_p"]: r["count"] for r in placed.groupBy(part.alias("_p")).count().collect()}
+    offsets = [*accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=start)]
+    offset = F.get(F.lit(offsets).cast("array<bigint>"), part)
+    return placed.withColumn(name, offset + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))).drop("_mid")

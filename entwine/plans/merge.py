@@ -1,9 +1,10 @@
 """Side-by-side merge of career profiles and companies, then clustering of complete numeric rows.
 
 Rows meet by position: the p-th career profile (by ``profile_id``) beside
-the p-th company (by ``rank``; repeated rows are separate rows). Positions
-come from partition offsets, not a global window, and the sides meet in a
-full outer join on the position.
+the p-th company (by ``rank``; repeated rows are separate rows). Each side is
+sorted and stored once with its positions, and the sides meet in a full outer
+join on them. The merge itself is not kept in memory: later steps join again, but
+only the few columns they need.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from entwine.operators.scaling import Scaler, assemble, fit_standard
 from entwine.operators.silhouette import silhouette_dense
 from entwine.sources.csv import write_csv
 from entwine.sources.tables import read_table, table_path
-from entwine.storage import job_dir
+from entwine.storage import job_dir, stored
 
 K = 3
 
@@ -56,13 +57,13 @@ class Prepared:
 
 def prepare(spark: SparkSession, data_dir: str, job: str) -> Prepared:
     """Merge, save the merge as CSV, keep complete numeric rows and standardise them."""
-    merged = side_by_side(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    merged = side_by_side(spark, data_dir)
     write_csv(merged, f"{job_dir(spark, job, data_dir)}/merged_csv", mode="overwrite")
     features = numeric_columns(merged, exclude=("position",))
-    rows = merged.filter(complete(merged, features)).select("position", *[col(c) for c in features])
+    rows = stored(merged.filter(complete(merged, features)).select("position", *[col(c) for c in features]))
     scaler = fit_standard(rows, features)
     names = [f"z{i}" for i in range(len(features))]
-    scaled = scaler.transform(rows, names, keep=["position"]).persist(StorageLevel.MEMORY_AND_DISK)
+    scaled = scaler.transform(rows, names, keep=["position"])
     return Prepared(merged, names, scaled, scaler)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from uuid import uuid4
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,18 @@ def materialise(df: DataFrame) -> DataFrame:
     return fixed
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet to a fresh folder below the shared one, and read back.
+
+    It cuts the lineage like ``materialise`` does, but keeps a single copy, and later
+    steps read only the columns they use. The folder stays, as results may be read
+    at any time; clear it as you clear checkpoints.
+    """
+    path = f"{shared_dir(df.sparkSession)}/entwine/stored/{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over one set of inputs.
 

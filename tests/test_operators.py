@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -16,6 +17,7 @@ from entwine.operators.impute import impute_elapsed_years, impute_max, impute_me
 from entwine.operators.joins import concat_by_position, pairs_by_key
 from entwine.operators.ordering import with_row_index
 from entwine.operators.profile import missing_counts, missing_rule_matrix, row_counts
+from entwine.storage import shared_dir
 
 # made-up company rows for the test: one of each kind of missing metro
 METRO_ROWS = [
@@ -102,6 +104,19 @@ def test_row_index_is_contiguous_and_ordered(spark):
     assert [r.i for r in got] == list(range(1000)) and [r.x for r in got] == sorted(r.x for r in got)
 
 
+def test_positions_keep_one_copy_of_each_side_and_read_only_needed_columns(spark):
+    folder = Path(shared_dir(spark)) / "entwine" / "stored"
+    before = set(folder.glob("*"))
+    left = spark.range(500).select("id", F.lit("wide").alias("l_text"))
+    right = spark.range(300).select(F.col("id").alias("r"), F.lit("wide").alias("r_text"))
+    out = concat_by_position(left, right, [F.col("id").desc()], [F.col("r")])
+    rows = out.select("position", "id", "r").orderBy("position").collect()
+    assert [(r.position, r.id, r.r) for r in rows] == [(p, 500 - p, p - 1 if p <= 300 else None) for p in range(1, 501)]
+    assert len(set(folder.glob("*")) - before) == 2
+    narrow = out.select("position", "id", "r")._jdf.queryExecution().executedPlan().toString()
+    assert "l_text" not in narrow and "r_text" not in narrow
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(n=st.integers(0, 12), m=st.integers(0, 12))
 def test_concat_by_position_has_the_longer_length(spark, n, m):
