@@ -115,15 +115,35 @@ def sparse_vectors(docs: DataFrame, w: DataFrame, size: int) -> DataFrame:
     )
 
 
-def wide_matrix(docs: DataFrame, w: DataFrame, terms: list[str]) -> DataFrame:
-    """One row per document, one column per listed term, 0.0 where the term is absent.
+def matrix_blocks(docs: DataFrame, w: DataFrame, n_terms: int, width: int) -> DataFrame:
+    """The dense matrix of documents and terms, cut into blocks of ``width`` neighbouring terms.
 
-    The term list is a pivot's column list and must be bounded; pass a
-    pruned vocabulary for large corpora.
+    ``(doc_id, block, weights)``: ``weights[i]`` belongs to term number
+    ``block * width + i`` and is 0.0 where the document lacks the term. Each document
+    has a row for every block, so no row grows with the vocabulary. An empty
+    vocabulary gives no rows.
     """
-    pivoted = w.groupBy("doc_id").pivot("term", terms).agg(F.first("weight"))
-    full = docs.select("doc_id").join(pivoted, "doc_id", "left")
-    return full.fillna(0.0, subset=terms)
+    n_blocks = -(-n_terms // width)
+    place = F.struct((F.col("term_index") % width).alias("at"), F.col("weight").alias("w"))
+    cells = w.groupBy("doc_id", F.floor(F.col("term_index") / width).cast("int").alias("block")).agg(
+        F.array_sort(F.collect_list(place)).alias("_cells")
+    )
+    blocks = F.sequence(F.lit(0), F.lit(n_blocks - 1)) if n_blocks else F.array().cast("array<int>")
+    rows = docs.select("doc_id", F.explode(blocks).alias("block")).join(cells, ["doc_id", "block"], "left")
+    found = F.coalesce("_cells", F.array().cast("array<struct<at:int,w:double>>"))
+    zeros = lambda n: F.array_repeat(F.lit(0.0), n)
+    end = F.least(F.lit(width), F.lit(n_terms) - F.col("block") * width)
+    before = lambda i: F.coalesce(F.get(found, i - 1)["at"], F.lit(-1))
+    filled = F.transform(found, lambda c, i: F.concat(zeros(c["at"] - before(i) - 1), F.array(c["w"])))
+    rest = zeros(end - before(F.size(found)) - 1)
+    return rows.select("doc_id", "block", F.concat(F.flatten(filled), rest).alias("weights"))
+
+
+def named_columns(blocks: DataFrame, vocab: Vocabulary, block: int, width: int) -> DataFrame:
+    """One block as a wide table: ``doc_id`` and one column per term, named by it."""
+    terms = vocab.table.filter(F.floor(F.col("term_index") / width) == block).orderBy("term_index").select("term")
+    columns = [F.col("weights")[i].alias(r.term) for i, r in enumerate(terms.collect())]
+    return blocks.filter(F.col("block") == block).select("doc_id", *columns)
 
 
 def hashed_weights(counts: DataFrame, n_docs: int, num_features: int = 1 << 18) -> DataFrame:
@@ -141,11 +161,3 @@ def hashed_weights(counts: DataFrame, n_docs: int, num_features: int = 1 << 18)
     raw = buckets.join(dfs.withColumn("idf", idf), "bucket").withColumn("_w", F.col("n") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy("doc_id")))
     return raw.select("doc_id", F.col("bucket").cast("int"), (F.col("_w") / norm).alias("weight"))
-
-
-def vocabulary_terms(vocab: Vocabulary, limit: int = 10_000_000) -> list[str]:
-    """The vocabulary as an ordered Python list, for MLlib models that hold it on the driver."""
-    n = vocab.table.count()
-    if n > limit:
-        raise ValueError(f"vocabulary of {n} terms exceeds the driver-side limit of {limit}; prune it first")
-    return [r.term for r in vocab.table.orderBy("term_index").select("term").collect()]

@@ -92,21 +92,24 @@ def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sided(cv, "company").unionByName(_sided(rv, "researcher"))
 
 
-WIDE_MAX_TERMS = 10_000
+BLOCK_TERMS = 1_000
 
 
-def tfidf_matrix_wide(spark: SparkSession, data_dir: str, max_terms: int = WIDE_MAX_TERMS) -> DataFrame:
-    """Company TF-IDF weights as a wide table: one column per vocabulary term, zeros elsewhere.
+def tfidf_matrix_wide(spark: SparkSession, data_dir: str, width: int = BLOCK_TERMS) -> DataFrame:
+    """Company TF-IDF weights as a dense matrix with a place for every vocabulary term, zeros included.
 
-    A wide table needs its column list up front, so the vocabulary must have
-    at most ``max_terms`` terms; larger vocabularies should use the long or
-    sparse forms instead.
+    No table can have a column for each term of a large vocabulary, so the matrix is
+    stored in blocks of ``width`` terms: ``weights[i]`` of a block is the column of
+    term number ``block * width + i``. Each block has its own folder, and
+    ``tfidf.named_columns`` shows it with one named column per term.
     """
     vocab = company_vocabulary(spark, data_dir)
-    terms = tfidf.vocabulary_terms(vocab, limit=max_terms)
-    comp = tfidf.weights(tfidf.term_counts(company_docs(spark, data_dir), stop_words(spark, data_dir)), vocab)
-    wide = tfidf.wide_matrix(company_docs(spark, data_dir), comp, terms)
-    return wide.withColumnRenamed("doc_id", "company_id")
+    docs = company_docs(spark, data_dir)
+    comp = tfidf.weights(tfidf.term_counts(docs, stop_words(spark, data_dir)), vocab)
+    blocks = tfidf.matrix_blocks(docs, comp, vocab.size, width).withColumnRenamed("doc_id", "company_id")
+    path = f"{job_dir(spark, 'tfidf_matrix', data_dir)}/blocks-{uuid.uuid4().hex[:12]}"
+    blocks.hint("rebalance", "block").write.partitionBy("block").parquet(path)
+    return spark.read.schema(blocks.schema).parquet(path).select("company_id", "block", "weights")
 
 
 def hashed_term_features(spark: SparkSession, data_dir: str, num_features: int = 1 << 18) -> DataFrame:

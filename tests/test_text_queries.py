@@ -73,8 +73,25 @@ def test_frequent_terms_and_document_frequencies(spark, sf01):
     assert est == vocab
 
 
-def test_wide_matrix_has_one_column_per_term(spark, sf001):
-    wide = text.tfidf_matrix_wide(spark, sf001)
-    vocab = text.tfidf_vocabulary(spark, sf001)
-    assert len(wide.columns) == vocab.count() + 1
-    assert wide.count() == text.company_docs(spark, sf001).count()
+def test_dense_matrix_holds_every_weight_at_the_place_of_its_term(spark, sf001):
+    width = 64
+    vocab = {r.term_index: r.term for r in text.tfidf_vocabulary(spark, sf001).collect()}
+    exact = text.text_features(spark, sf001).filter(F.col("side") == "company").collect()
+    rows = text.tfidf_matrix_wide(spark, sf001, width).collect()
+    found = {(r.company_id, vocab[r.block * width + i]): w for r in rows for i, w in enumerate(r.weights)}
+    companies = {r.doc_id for r in text.company_docs(spark, sf001).collect()}
+    assert found.keys() == {(c, t) for c in companies for t in vocab.values()}
+    assert sum(len(r.weights) for r in rows) == len(found)
+    assert {k: w for k, w in found.items() if w} == {(r.doc_id, r.term): r.weight for r in exact}
+
+
+def test_blocks_of_a_small_matrix_by_name(spark):
+    docs = spark.createDataFrame([(1,), (2,), (3,)], "doc_id long")
+    table = spark.createDataFrame([(i, t) for i, t in enumerate("abcde")], "term_index int, term string")
+    w = spark.createDataFrame([(1, 0, 0.6), (1, 4, 0.8), (2, 3, 1.0)], "doc_id long, term_index int, weight double")
+    blocks = tfidf.matrix_blocks(docs, w, 5, 3)
+    by_block = [tfidf.named_columns(blocks, tfidf.Vocabulary(table, 3), b, 3).orderBy("doc_id") for b in (0, 1)]
+    assert [b.columns for b in by_block] == [["doc_id", "a", "b", "c"], ["doc_id", "d", "e"]]
+    assert [tuple(r) for r in by_block[0].collect()] == [(1, 0.6, 0.0, 0.0), (2, 0.0, 0.0, 0.0), (3, 0.0, 0.0, 0.0)]
+    assert [tuple(r) for r in by_block[1].collect()] == [(1, 0.0, 0.8), (2, 1.0, 0.0), (3, 0.0, 0.0)]
+    assert tfidf.matrix_blocks(docs, w.limit(0), 0, 3).count() == 0
