@@ -198,16 +198,14 @@ def _cleaned(text: Column, secrets: Column) -> Column:
         )
         return F.aggregate(values, part, again)
 
-    def fold(values: Column) -> Column:
+    def masked(places: Column, values: Column) -> Column:
         between = lambda start, end: clean(F.substr(text, (start + 1).cast("int"), (end - start).cast("int")), values)
-        first = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
-        add = lambda done, s: F.struct(
-            s["end"].alias("at"), F.array_append(done["parts"], between(done["at"], s["start"])).alias("parts")
-        )
-        rest = lambda done: F.array_append(done["parts"], between(done["at"], F.char_length(text).cast("bigint")))
-        return F.array_join(F.aggregate(F.array_sort(secrets), first, add, rest), SECRET)
+        end = lambda i: F.coalesce(F.get(places, i - 1)["end"], F.lit(0).cast("bigint"))
+        parts = F.transform(places, lambda s, i: between(end(i), s["start"]))
+        rest = between(end(F.size(places)), F.char_length(text).cast("bigint"))
+        return F.array_join(F.concat(parts, F.array(rest)), SECRET)
 
-    return let(values, fold)
+    return let(F.array_sort(secrets), lambda places: let(values, lambda v: masked(places, v)))
 
 
 def redact(docs: DataFrame, findings: DataFrame | None = None) -> DataFrame:

@@ -12,6 +12,8 @@ BLANK = r"\x20\x09-\x0D"
 SPAN = "start:bigint,end:bigint,value:string,before:array<string>,after:string"
 #: Characters next to a match in which its neighbouring words are looked for.
 NEAR = 80
+#: Matches that are folded together; at least ``NEAR``.
+BLOCK = 256
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -57,13 +59,33 @@ def find_spans(text: Column, pattern: str, n_before: int = 2, over_matches: bool
             (start + length(x["match"])).alias("at"), F.array_append(found["spans"], span).alias("spans"), passed.alias("left")
         )
 
-    def fold(gaps: Column) -> Column:
+    def in_blocks(parts: Column) -> Column:
+        """Fold block by block: one growing array for all matches would be copied at each of them."""
+        last = F.greatest(F.ceil(F.size(parts) / BLOCK).cast("int") - 1, F.lit(0))
+        blocks = F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(parts, b * BLOCK + 1, BLOCK))
+        zero = F.lit(0).cast("bigint")
+        total = lambda sizes: F.aggregate(sizes, zero, lambda a, n: a + n)
+        sizes = F.transform(blocks, lambda block: total(F.transform(block, lambda x: length(x["gap"]) + length(x["match"]))))
+
+        def passed(b: Column) -> Column:
+            # Every match has a character, so this many of them fill the text that is looked at.
+            near = F.slice(parts, F.greatest(b * BLOCK - NEAR, F.lit(0)) + 1, F.least(b * BLOCK, F.lit(NEAR)))
+            return F.right(F.array_join(F.transform(near, lambda x: F.concat(x["gap"], x["match"])), ""), F.lit(NEAR))
+
+        def spans(sizes: Column) -> Column:
+            start = lambda b: F.struct(
+                total(F.slice(sizes, 1, b)).alias("at"), no_spans().alias("spans"), (passed(b) if over_matches else F.lit("")).alias("left")
+            )
+            return F.flatten(F.transform(blocks, lambda block, b: F.aggregate(block, start(b), add)["spans"]))
+
+        return let(sizes, spans)
+
+    def search(gaps: Column) -> Column:
         parts = F.zip_with(
             F.zip_with(gaps, matches, lambda g, m: F.struct(g.alias("gap"), m.alias("match"))),
             F.slice(gaps, 2, F.size(gaps)),
             lambda a, n: F.struct(a["gap"].alias("gap"), a["match"].alias("match"), n.alias("next")),
         )
-        start = F.struct(F.lit(0).cast("bigint").alias("at"), no_spans().alias("spans"), F.lit("").alias("left"))
-        return F.aggregate(F.filter(parts, lambda x: x["match"].isNotNull()), start, add)["spans"]
+        return let(F.filter(parts, lambda x: x["match"].isNotNull()), in_blocks)
 
-    return let(between, fold)
+    return let(between, search)
