@@ -43,6 +43,11 @@ CANDIDATE = (
     rf"(?<!{RUN}){RUN}++(?:(?=[\\'\"\]]{{0,3}}+\s*+[:=])(?<={NAME}){ASSIGNS}{VALUE}"
     rf"|(?<={RUN}{{16}})(?:{PADDING}|(?!=)))"
 )
+#: Assigned values that say where a credential is, not what it is: an address, a variable, a place to fill in.
+REFERENCE = (
+    r"^(?:[A-Za-z][A-Za-z0-9+.-]*://[^@=]*|\$\{?\w+\}?|%\w+%|\{\{.*|<[^>]*>?"
+    r"|[a-z_]{1,20}(?:\.[A-Za-z_]\w{0,40})+(?:[\[(].*)?)$"
+)
 SECRET = "[secret]"
 #: Words that fill identifiers, file names and addresses but not credentials.
 ORDINARY = (
@@ -64,8 +69,9 @@ NUMBERS = ("n_chars", "digits", "capitals", "changes", "distinct", "covered", "p
 def _without_name(span: Column) -> Column:
     """A match of ``CANDIDATE`` as its value alone, with the name it is assigned to as the last word before it.
 
-    ``label`` is 1 for assigned values, 0 for others, and NULL for assigned ones
-    that may as well be words of a sentence or names in a program.
+    ``label`` is 1 for assigned values, 0 for others and for assigned references,
+    and NULL for assigned ones that may as well be words of a sentence or names in
+    a program.
     """
 
     def split(lead: Column) -> Column:
@@ -82,7 +88,7 @@ def _without_name(span: Column) -> Column:
             value.alias("value"),
             before.alias("before"),
             span["after"].alias("after"),
-            F.when(~assigned, 0).when(literal, 1).alias("label"),
+            F.when(~assigned | value.rlike(REFERENCE), 0).when(literal, 1).alias("label"),
         )
 
     return let(F.regexp_extract(span["value"], rf"^{RUN}++{ASSIGNS}(?=.)", 0), split)
@@ -158,22 +164,20 @@ def _judged(docs: DataFrame, findings: DataFrame | None) -> DataFrame:
     candidates = written(label_by_assignment(find_candidates(docs)), "candidates")
     model = fit_forest(candidates if findings is None else findings)
     columns = ["doc_id", "text_hash", "start", "end", "value"]
-    assigned = F.col("label").eqNullSafe(1)
     if model is None:
         probability = F.coalesce(F.col("label").cast("double"), F.lit(0.5))
-        return candidates.select(*columns, probability.alias("probability"), assigned.alias("is_secret"))
+        return candidates.select(*columns, probability.alias("probability"), F.col("label").eqNullSafe(1).alias("is_secret"))
     scored = model.transform(candidates.drop("is_secret")).withColumn("probability", vector_to_array("probability")[1])
-    likely = F.col("probability") > 0.5
-    return scored.select(*columns, "probability", (likely | assigned if findings is None else likely).alias("is_secret"))
+    return scored.select(*columns, "probability", (F.col("probability") > 0.5).alias("is_secret"))
 
 
 def scan(docs: DataFrame, findings: DataFrame | None = None) -> DataFrame:
     """Every candidate in ``docs`` with its ``probability`` and whether it ``is_secret``.
 
     Without labelled ``findings`` the forest learns from assignments in the
-    documents themselves. What these show to be credentials stays one then, and
-    the forest judges the others. If they hold only one class, candidates keep
-    their labels, as probability 0 or 1, or 0.5 where they have none.
+    documents themselves. The forest has the last word either way, so an assigned
+    value can be a false alarm. If the labels hold only one class, candidates keep
+    them, as probability 0 or 1, or 0.5 where they have none.
     """
     return _judged(docs, findings).drop("text_hash")
 
