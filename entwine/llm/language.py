@@ -83,8 +83,10 @@ def predict(docs: DataFrame, profiles: list[tuple[str, list[int]]], size: int =
     The score is 1 for a text that ranks its sequences as the profile does and
     0 for one that shares none with it. Texts that are NULL or have no letter
     are ``und`` with score 0, as are all texts if there is no profile. Of
-    equally near languages the first by name wins.
+    equally near languages the first by name wins. Columns of ``docs`` that have
+    these two names already are replaced.
     """
+    docs = docs.drop("lang_pred", "score")
     names = [name for name, _ in profiles]
     known = np.unique(np.array([c for _, codes in profiles for c in codes], np.int64))
     ranks = np.full((len(known) + 1, len(names)), -1, np.int64)  # the last row is for unknown sequences

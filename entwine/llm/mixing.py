@@ -155,17 +155,19 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: rows of ``docs``, repeated as often as the mix takes them, shard by shard and shuffled in each.
 
     A document at the edge of a target keeps the words up to it. Repeated ids
-    share what the mix takes of one of them.
+    share what the mix takes of one of them. Further columns may have any name
+    without a leading underscore. An empty table gives an empty mix.
     """
-    plan = mix_sources(docs).select(F.col("doc_id").alias("_id"), "size", F.explode("copies").alias("_copy"))
-    plan = plan.select("_id", "size", "_copy.*").dropDuplicates(["_id", "shard", "place"])
+    plan = mix_sources(docs).select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.explode("copies").alias("_copy"))
+    plan = plan.select("_id", "_size", *[F.col("_copy")[c].alias(f"_{c}") for c in ("shard", "place", "words")])
+    plan = plan.dropDuplicates(["_id", "_shard", "_place"])
     parts = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    text = F.when(F.col("words") < F.col("size"), F.array_join(F.slice(parts, 1, F.col("words").cast("int")), ""))
+    text = F.when(F.col("_words") < F.col("_size"), F.array_join(F.slice(parts, 1, F.col("_words").cast("int")), ""))
     return (
         docs.join(plan, docs["doc_id"].eqNullSafe(plan["_id"]))
         .withColumn("text", text.otherwise(F.col("text")))
-        .repartitionByRange("shard", "place")
-        .sortWithinPartitions("shard", "place")
+        .repartitionByRange("_shard", "_place")
+        .sortWithinPartitions("_shard", "_place")
         .select(docs.columns)
     )
 
