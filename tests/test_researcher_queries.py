@@ -52,3 +52,11 @@ def test_pairs_by_key_splits_hot_keys_without_changing_result(spark):
     plain = left.join(right, "k")
     assert salted.count() == plain.count()
     assert salted.select("k", "l", "r").exceptAll(plain.select("k", "l", "r")).count() == 0
+
+
+def test_pairs_of_a_hot_key_take_little_space(spark, tmp_path):
+    """Rows are sent a bounded number of times, and pairs come out in an order that files store well."""
+    side = lambda n, name: spark.range(n).select(F.xxhash64("id").alias(name), F.lit(1).alias("k"))
+    pairs_by_key(side(3_000, "l"), side(2_000, "r"), "k", pairs_per_task=1_000_000).write.parquet(f"{tmp_path}/pairs")
+    assert spark.read.parquet(f"{tmp_path}/pairs").distinct().count() == 6_000_000
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 4_000_000
