@@ -95,3 +95,12 @@ def test_blocks_of_a_small_matrix_by_name(spark):
     assert [tuple(r) for r in by_block[0].collect()] == [(1, 0.6, 0.0, 0.0), (2, 0.0, 0.0, 0.0), (3, 0.0, 0.0, 0.0)]
     assert [tuple(r) for r in by_block[1].collect()] == [(1, 0.0, 0.8), (2, 1.0, 0.0), (3, 0.0, 0.0)]
     assert tfidf.matrix_blocks(docs, w.limit(0), 0, 3).count() == 0
+
+
+def test_more_texts_go_to_more_tasks(spark, sf001, monkeypatch):
+    """Counted words of one task are bounded by its number of texts, not by the size of the table."""
+    monkeypatch.setattr(text, "DOCS_PER_TASK", 10)
+    docs = text.researcher_docs(spark, sf001)
+    sizes = text.document_term_counts(spark, sf001).filter("side = 'researcher'").groupBy(F.spark_partition_id()).agg(F.count_distinct("doc_id").alias("n"))
+    assert docs.count() > 300
+    assert max(r.n for r in sizes.collect()) < 40
