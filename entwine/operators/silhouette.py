@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entwine.functions.columns import col
-from entwine.operators.joins import broadcast_if_small
-from entwine.operators.lloyd import least_distance_sql, nearest_sql, num, quoted
+from entwine.operators.joins import BROADCAST_MAX_ROWS
+from entwine.operators.lloyd import dot_products, least_distance_sql, nearest_sql, num, quoted, sums_by_term
+from entwine.storage import stored
 
 
 def _score(label: Column, labels: list, sizes: list[int], means: list[Column]) -> Column:
@@ -130,16 +131,9 @@ def silhouette_sparse_many(entries: DataFrame, labels: DataFrame, ks: list[int])
         r["cid"]: (r["n"], r["q"])
         for r in long.groupBy("cid").agg(F.count(F.lit(1)).alias("n"), F.sum("sq").alias("q")).collect()
     }
-    sums = (
-        entries.join(long.select("doc_id", "cid"), "doc_id")
-        .groupBy("cid", "term_index")
-        .agg(F.sum("w").alias("s"))
-    )
-    dots = (
-        entries.join(broadcast_if_small(sums), "term_index")
-        .groupBy("doc_id")
-        .agg(*[F.expr(f"sum(CASE WHEN cid = {c} THEN w * s END)").alias(f"_p{c}") for c in sorted(stats)])
-    )
+    cids = [list(range(offsets[r], offsets[r] + ks[r])) for r in runs]
+    sums = stored(sums_by_term(entries, base, cids, [f"_c{r}" for r in runs]).withColumnRenamed("s", "v"))
+    dots = dot_products(entries, sums, sorted(stats), sums.count() <= BROADCAST_MAX_ROWS)
     full = base.join(dots, "doc_id", "left")
     scores, plan = [], []
     for r in runs:

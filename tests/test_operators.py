@@ -15,6 +15,7 @@ from entwine.functions.missing import parse_int_text
 from entwine.operators.current import latest_per_key
 from entwine.operators.impute import impute_elapsed_years, impute_max, impute_mean, impute_row_count, impute_string, replace_missing
 from entwine.operators.joins import concat_by_position, pairs_by_key
+from entwine.operators.lloyd import dot_products, lloyd_sparse
 from entwine.operators.ordering import with_row_index
 from entwine.operators.profile import missing_counts, missing_rule_matrix, row_counts
 from entwine.storage import shared_dir
@@ -176,3 +177,18 @@ def test_top_matches_equal_brute_force_however_the_work_is_dealt(spark, q, t):
         want += [(qa, i + 1, ta, round(s, 9)) for i, (_, ta, s) in enumerate(ranked)]
     assert found() == sorted(want)
     assert found(4, 6) == sorted(want)  # several blocks and parts
+
+
+def test_sparse_centres_stay_in_as_many_partitions_however_many_rounds(spark):
+    points = spark.createDataFrame([(i, 0, float(x)) for i, x in enumerate((1, 2, 3, 10, 11, 12))], "doc_id long, term_index int, w double")
+    result = lloyd_sparse(points, points.select("doc_id"), [0, 1])
+    assert result.rounds == 3
+    assert sorted(r.v for r in result.centers.collect()) == [2.0, 11.0]
+    assert result.centers.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_dot_products_with_several_centres(spark):
+    entries = spark.createDataFrame([(1, 0, 2.0), (1, 1, 3.0), (2, 1, 1.0), (3, 7, 1.0)], "doc_id long, term_index int, w double")
+    centers = spark.createDataFrame([(0, 0, 1.0), (0, 1, 2.0), (2, 1, 5.0)], "cid int, term_index int, v double")
+    found = dot_products(entries, centers, [0, 2], broadcast=False).collect()
+    assert {(r.doc_id, r._p0, r._p2) for r in found} == {(1, 8.0, 15.0), (2, 2.0, 5.0)}
