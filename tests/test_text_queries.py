@@ -97,6 +97,18 @@ def test_blocks_of_a_small_matrix_by_name(spark):
     assert tfidf.matrix_blocks(docs, w.limit(0), 0, 3).count() == 0
 
 
+def test_every_task_writes_the_matrix_rows_of_its_own_texts(spark, tmp_path):
+    """Rows full of zeros are never gathered: a block has a file from each task that holds texts."""
+    # made-up descriptions for the test
+    texts = spark.range(40).selectExpr("id AS company_id", "concat('solar ', IF(id % 2 = 0, 'grid', 'wind')) AS description")
+    texts.write.parquet(f"{tmp_path}/companies.parquet")
+    spark.createDataFrame([("and",)], "word string").write.parquet(f"{tmp_path}/stop_words.parquet")
+    rows = text.tfidf_matrix_wide(spark, str(tmp_path), 2).select("company_id", "block", F.input_file_name().alias("file"))
+    found = rows.groupBy("block").agg(F.count_distinct("file").alias("files"), F.count("company_id").alias("n")).collect()
+    assert {r.block: r.n for r in found} == {0: 40, 1: 40}
+    assert all(r.files > 1 for r in found)
+
+
 def test_more_texts_go_to_more_tasks(spark, sf001, monkeypatch):
     """Counted words of one task are bounded by its number of texts, not by the size of the table."""
     monkeypatch.setattr(text, "DOCS_PER_TASK", 10)
