@@ -6,12 +6,13 @@ for each of very many fine groups; a set lies in the regions of the first few
 of its groups, in an order that puts common groups last. These are so many that
 the rest is too small to make two sets similar, so similar sets share a region.
 In a region, points of coarse groups are held against each other: two sets
-overlap by at most the sum of the smaller counts. Pairs that pass this bound are
-compared exactly.
+overlap by at most the sum of the smaller counts.
 
 Large regions are not paired off. A first round finds just enough pairs to join
-all sets that may be similar; what these pairs link is one component, and the
-second round looks at the pairs between components that are left.
+all sets that may be similar by this bound. What these pairs join is a group, and
+similar sets are always in the same one. A second round compares the sets of each
+group exactly, inside tasks, and again hands on just enough pairs to join those
+that are similar. So pairs grow with the sets, not with the square of a group.
 """
 
 from __future__ import annotations
@@ -42,6 +43,9 @@ MOST_COMMON = 500_000
 #: Points of a region that one task holds against as many others, and points of small regions that it handles together.
 PIECE = 2048
 TOGETHER = 20_000
+#: Elements that a task holds of a group whose sets it compares exactly. A small set counts as this many more, as its pairs take time.
+ROOM = 1_000_000
+LEAST_ROOM = 500
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -188,10 +192,15 @@ def _passes(shared, sizes, similar: int):
     return (100 + similar) * shared >= similar * sizes
 
 
+def _counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements of each set are in each coarse group."""
+    rows = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets]
+    return np.array(rows, np.int32).reshape(-1, GROUPS)
+
+
 def _points(sets: list[np.ndarray]) -> pa.Array:
     """Counts of the coarse groups, in one byte each where they fit."""
-    counts = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets]
-    return pa.array([c.astype("u1" if c.max() < 256 else "<i4").tobytes() for c in counts], pa.binary())
+    return pa.array([c.astype("u1" if c.max() < 256 else "<i4").tobytes() for c in _counts(sets)], pa.binary())
 
 
 def _of_sets(texts: DataFrame, ids: DataFrame, width: int, name: str) -> DataFrame:
@@ -214,79 +223,103 @@ def _of_sets(texts: DataFrame, ids: DataFrame, width: int, name: str) -> DataFra
     return written(rows.mapInArrow(run, f"set_id bigint, {name} {kind}").dropDuplicates(["set_id"]), name)
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, first: DataFrame, similar: int, width: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar."""
-    ordered = written(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    wanted = ordered.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    sets = _of_sets(texts, first.join(wanted, "set_id"), width, "elements")
-    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("elements").alias(f"{name}_set"))
-    both = ordered.join(side("a"), "a").join(side("b"), "b")
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-    return written(both.filter(_passes(shared, F.size("a_set") + F.size("b_set"), similar)).select("a", "b"), "links")
-
-
-def _with_components(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The members (``leaf``, ``set_id``) of regions that hold more than one component, with their ``component``."""
-    components = connected(links, "a", "b").withColumnRenamed("node", "set_id")
-    named = members.select("leaf", "set_id").join(components, "set_id", "left")
-    named = named.withColumn("component", F.coalesce("component", "set_id"))
-    open_ = named.groupBy("leaf").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
-    return written(named.join(open_.select("leaf"), "leaf"), "open")
-
-
-def _pairs_within_bound(members: DataFrame, points: DataFrame, similar: int, joining: bool) -> DataFrame:
-    """Pairs of one region and different components whose points allow them to be similar.
+def _pairs_within_bound(members: DataFrame, points: DataFrame, similar: int) -> DataFrame:
+    """Pairs (``a``, ``b``) that join all sets of one region whose points allow them to be similar.
 
-    With ``joining``, a task leaves out pairs whose components would be one if
-    all pairs before were similar. A region of many points is cut into pieces, and
-    a task gets two of them.
+    A task leaves out pairs that those before have joined already. A region of many
+    points is cut into pieces, and a task gets two of them.
     """
     sizes = members.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / PIECE).alias("pieces"))
     bundles = members.count() // TOGETHER + 1
-    own = F.pmod(F.xxhash64("set_id"), F.col("pieces"))
-    dealt = (
-        members.join(sizes, "leaf")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("pieces") - 1)))
-        .select(
-            F.when(F.col("pieces") == 1, F.pmod("leaf", F.lit(bundles))).otherwise(F.col("leaf")).alias("bundle"),
-            F.least("own", "other").alias("i"),
-            F.greatest("own", "other").alias("j"),
-            "own",
-            "leaf",
-            "set_id",
-            "component",
-        )
-        .join(points, "set_id")
-    )
+    dealt = _dealt(members.join(sizes, "leaf"), "leaf", bundles).join(points, "set_id")
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("leaf")
+        # Regions hold their sets in one order, so that most of them find the same pairs.
+        table = table.sort_by([("leaf", "ascending"), ("set_id", "ascending")])
         leaf, ids, own = (table.column(c).to_numpy() for c in ("leaf", "set_id", "own"))
-        component = table.column("component").to_numpy().copy()
         points = table.column("point").to_pylist()
         points = np.stack([np.frombuffer(p, "u1" if len(p) == GROUPS else "<i4") for p in points]).astype(np.int32)
-        sizes = points.sum(axis=1)
-        apart = table.column("i")[0].as_py() != table.column("j")[0].as_py()
-        edges = [*np.flatnonzero(np.r_[True, leaf[1:] != leaf[:-1]]).tolist(), len(leaf)]
-        found = {}
-        for start, stop in zip(edges, edges[1:]):
-            for x in range(start, stop - 1):
-                y = np.arange(x + 1, stop)
-                y = y[(component[y] != component[x]) & ((own[y] != own[x]) | (not apart))]
-                y = y[_passes(np.minimum(sizes[y], sizes[x]), sizes[y] + sizes[x], similar)]
-                shared = np.minimum(points[y], points[x]).sum(axis=1)
-                y = y[_passes(shared, sizes[y] + sizes[x], similar)]
-                while joining and len(y):
-                    found[int(ids[x]), int(ids[y[0]])] = None
-                    component[component == component[y[0]]] = component[x]
-                    y = y[component[y] != component[x]]
-                found.update(((int(ids[x]), other), None) for other in ids[y].tolist())
-        return pa.table([pa.array([pair[i] for pair in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+        return _joining_pairs(leaf, ids, own, _apart(table), points, similar)
 
     return dealt.groupBy("bundle", "i", "j").applyInArrow(compare, "a bigint, b bigint")
 
 
+def _dealt(rows: DataFrame, group: str, bundles: int) -> DataFrame:
+    """``rows`` (``set_id``, ``group``, ``pieces``, ...) dealt so that every two sets of a group meet under one ``bundle``, ``i``, ``j``.
+
+    Groups of one piece share bundles. Each set of a larger one goes to the tasks of its ``own`` piece with every other.
+    """
+    return (
+        rows.withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("pieces")))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("pieces") - 1)))
+        .withColumn("bundle", F.when(F.col("pieces") == 1, F.pmod(F.xxhash64(group), F.lit(bundles))).otherwise(F.col(group)))
+        .withColumn("i", F.least("own", "_other"))
+        .withColumn("j", F.greatest("own", "_other"))
+        .drop("_other", "pieces")
+    )
+
+
+def _apart(table: pa.Table) -> bool:
+    """Whether a task has two pieces of a group, whose sets only meet those of the other piece."""
+    return table.column("i")[0].as_py() != table.column("j")[0].as_py()
+
+
+def _joining_pairs(
+    group: np.ndarray,
+    ids: np.ndarray,
+    own: np.ndarray,
+    apart: bool,
+    points: np.ndarray,
+    similar: int,
+    sets: list[np.ndarray] | None = None,
+) -> pa.Table:
+    """Pairs that join all sets of a group that are similar: by their points alone, or exactly if ``sets`` are given.
+
+    Rows are in the order of ``group``. No group has more pairs than sets.
+    """
+    sizes, component = points.sum(axis=1), np.arange(len(ids))
+    edges = [*np.flatnonzero(np.r_[True, group[1:] != group[:-1]]).tolist(), len(ids)]
+    found = {}
+    for start, stop in zip(edges, edges[1:]):
+        joined = component[start:stop]
+        for x in range(start, stop - 1):
+            y = np.arange(x + 1, stop)
+            y = y[(component[y] != component[x]) & ((own[y] != own[x]) | (not apart))]
+            y = y[_passes(np.minimum(sizes[y], sizes[x]), sizes[y] + sizes[x], similar)]
+            y = y[_passes(np.minimum(points[y], points[x]).sum(axis=1), sizes[y] + sizes[x], similar)]
+            if sets is not None and len(y):
+                y = y[_passes(_shared(sets[x], [sets[k] for k in y]), sizes[y] + sizes[x], similar)]
+            while len(y):
+                found[int(ids[x]), int(ids[y[0]])] = None
+                joined[joined == component[y[0]]] = component[x]
+                y = y[component[y] != component[x]]
+    return pa.table([pa.array([pair[i] for pair in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+
+def _shared(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many elements each of the other sets shares with one; none is empty."""
+    flat = np.concatenate(others)
+    hit = one[np.minimum(np.searchsorted(one, flat), len(one) - 1)] == flat
+    return np.add.reduceat(hit, np.cumsum([0, *map(len, others[:-1])]), dtype=np.int64)
+
+
+def _links(groups: DataFrame, texts: DataFrame, first: DataFrame, similar: int, width: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of similar sets that join all similar ones of each group (``set_id``, ``component``)."""
+    sets = _of_sets(texts, first.join(groups.select("set_id"), "set_id"), width, "elements").join(groups, "set_id")
+    room = F.sum(F.size("elements") + LEAST_ROOM)
+    sizes = broadcast_if_small(written(sets.groupBy("component").agg(F.ceil(room / ROOM).alias("pieces")), "sizes"))
+    bundles = max((sets.agg(room).first()[0] or 0) // ROOM + 1, 4 * texts.sparkSession.sparkContext.defaultParallelism)
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("component")
+        component, ids, own = (table.column(c).to_numpy() for c in ("component", "set_id", "own"))
+        sets = [x.values.to_numpy().view(np.uint64) for x in table.column("elements")]
+        return _joining_pairs(component, ids, own, _apart(table), _counts(sets), similar, sets)
+
+    dealt = _dealt(sets.join(sizes, "component"), "component", bundles)
+    return written(dealt.groupBy("bundle", "i", "j").applyInArrow(compare, "a bigint, b bigint"), "links")
+
+
 def join_similar(docs: DataFrame, similar: int = SIMILAR, width: int = WIDTH) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -306,12 +339,8 @@ def join_similar(docs: DataFrame, similar: int = SIMILAR, width: int = WIDTH) ->
     first = written(first.join(members.select("set_id").distinct(), "set_id"), "first")
     points = _of_sets(texts, first, width, "point")
 
-    links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
-    open_ = members
-    for joining in (True, False):
-        open_ = _with_components(open_, links)
-        near = _pairs_within_bound(open_, points, similar, joining)
-        links = links.union(_similar(near, texts, first, similar, width))
+    near = written(_pairs_within_bound(members, points, similar).distinct(), "near")
+    links = _links(connected(near, "a", "b").withColumnRenamed("node", "set_id"), texts, first, similar, width)
 
     named = index.join(connected(links, "a", "b").withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id")
