@@ -22,6 +22,8 @@ PROFILE = 300
 UNKNOWN = "und"
 BITS = 21  # of a code point
 SPACE = np.int64(32)
+#: Bytes of text whose sequences a task holds before it counts them; they take many times that room.
+COUNTED = 200_000
 
 
 @lru_cache(maxsize=1)
@@ -56,7 +58,7 @@ def learn_profiles(docs: DataFrame, lang_col: str = "lang", size: int = PROFILE)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in small_runs(batch, "text"):
+            for part in small_runs(batch, "text", COUNTED):
                 texts: dict[str, list[np.ndarray]] = {}
                 for lang, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist()):
                     texts.setdefault(lang, []).append(sequences(text))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from entwine.llm import secret_scan
+from entwine.llm import language, secret_scan
+from entwine.llm.pieces import small_runs
 from entwine.llm.spans import BLOCK, find_spans
 
 PATTERN = "[0-9]+[a-zé]*"
@@ -33,3 +35,13 @@ def test_many_credentials_of_one_text_are_all_masked(spark):
     lines = [f'api_key = "k{i:04d}Zq{i * 7919 % 10007:05d}"' for i in range(600)]
     text = secret_scan.redact(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).first().text
     assert text == "\n".join([f'api_key = "{secret_scan.SECRET}"'] * 600)
+
+
+def test_letter_sequences_are_counted_a_bounded_share_of_a_batch_at_a_time(spark, monkeypatch):
+    """Sequences take many times the room of their texts; profiles do not depend on how many are counted together."""
+    docs = spark.createDataFrame([("en", f"some invented words {i} " * 40) for i in range(30)], "lang string, text string")
+    batch = pa.RecordBatch.from_pydict({"text": [r.text for r in docs.collect()]})
+    assert max(sum(map(len, part.column("text").to_pylist())) for part in small_runs(batch, "text", 2_000)) <= 3_000
+    together = language.learn_profiles(docs)
+    monkeypatch.setattr(language, "COUNTED", 500)
+    assert language.learn_profiles(docs) == together
